@@ -9,8 +9,10 @@ text unchanged; all further typing and checks are Spark expressions.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,10 @@ from pyspark.sql.functions import pandas_udf
 
 from marketbars.schemas import WIRE_FIELDS
 
+# Ship this module's code with the tasks, so executors need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CANDLE_TEXT = T.StructType([T.StructField(f, T.StringType()) for f in WIRE_FIELDS])
 
 
@@ -83,3 +89,9 @@ def candle_object(body: Column) -> Column:
     """A one-element array with the fields of a body that is one candle
     object; NULL when the body is not a JSON object."""
     return _list_fields(body, F.lit(""))
+
+
+def candles_under(body: Column, key: Column) -> Column:
+    """Like `candle_list`, with the list key per row; an empty key means the
+    body itself is one candle object."""
+    return _list_fields(body, key)

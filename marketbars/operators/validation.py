@@ -17,40 +17,39 @@ from marketbars.functions.columns import finite_double, parse_iso_utc
 TYPED_COLUMNS = ["ts", "symbol", "open", "high", "low", "close", "volume"]
 
 
-def schema_error(fields_present: Column | None = None) -> Column:
-    """Why the text fields in scope are not an accepted candle; NULL when they are."""
-    checks = []
-    if fields_present is not None:
-        checks.append(F.when(~fields_present, F.lit("Body is not a JSON candle object")))
-    for f in schemas.WIRE_FIELDS:
-        checks.append(F.when(F.col(f).isNull(), F.lit(f"Missing field: {f}")))
-    checks.append(F.when(parse_iso_utc("timestamp").isNull(), F.lit("Invalid timestamp")))
-    for f in schemas.NUMBER_FIELDS:
-        checks.append(F.when(finite_double(f).isNull(), F.lit(f"Invalid number: {f}")))
-    return F.coalesce(*checks)
-
-
 def type_candles(df: DataFrame, object_flag: str | None = "json_object") -> DataFrame:
     """Wire fields as text -> typed candle columns plus `schema_ok` and `schema_error`.
 
     Typed values are set only on accepted rows; `symbol` keeps the text as
-    given on every row. Other columns pass through.
+    given on every row. Other columns pass through. Each field is parsed
+    once; the checks read the parsed values.
     """
-    flag = F.col(object_flag) if object_flag else None
-    err = schema_error(flag)
-    ok = err.isNull()
-    typed = {
-        "ts": F.when(ok, parse_iso_utc("timestamp")),
-        **{f: F.when(ok, finite_double(f)) for f in schemas.NUMBER_FIELDS},
-    }
     passthrough = [c for c in df.columns if c not in schemas.WIRE_FIELDS]
-    return df.select(
+    parsed = df.select(
+        *passthrough,
+        *[F.col(f).isNull().alias(f"_missing_{f}") for f in schemas.WIRE_FIELDS],
+        parse_iso_utc("timestamp").alias("_ts"),
+        F.col("symbol"),
+        *[finite_double(f).alias(f"_{f}") for f in schemas.NUMBER_FIELDS],
+    )
+    checks = []
+    if object_flag:
+        checks.append(F.when(~F.col(object_flag), F.lit("Body is not a JSON candle object")))
+    checks += [F.when(F.col(f"_missing_{f}"), F.lit(f"Missing field: {f}"))
+               for f in schemas.WIRE_FIELDS]
+    checks.append(F.when(F.col("_ts").isNull(), F.lit("Invalid timestamp")))
+    checks += [F.when(F.col(f"_{f}").isNull(), F.lit(f"Invalid number: {f}"))
+               for f in schemas.NUMBER_FIELDS]
+    err = F.coalesce(*checks)
+    with_err = parsed.withColumn("schema_error", err)
+    ok = F.col("schema_error").isNull()
+    return with_err.select(
         *passthrough,
         ok.alias("schema_ok"),
-        err.alias("schema_error"),
-        typed["ts"].alias("ts"),
+        "schema_error",
+        F.when(ok, F.col("_ts")).alias("ts"),
         F.col("symbol"),
-        *[typed[f].alias(f) for f in schemas.NUMBER_FIELDS],
+        *[F.when(ok, F.col(f"_{f}")).alias(f) for f in schemas.NUMBER_FIELDS],
     )
 
 

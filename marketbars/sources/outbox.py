@@ -53,36 +53,42 @@ def _read_outbox(spark: SparkSession, folder: str) -> DataFrame | None:
 
 
 def publish_once(spark: SparkSession, handled: DataFrame, messages: DataFrame,
-                 folder: str) -> int:
-    """Append the messages of requests not yet in the outbox `folder`.
-
-    `handled` lists every request id of this run (valid or not); `messages`
-    has `request_id`, `idx`, `key` and `value`. Returns the number of
-    requests newly handled.
+                 folder: str, rejects: DataFrame | None = None) -> int:
+    """Publish the messages of requests not yet in the outbox `folder`.
+
+    `handled` lists every request id of this run (valid or not);
+    `messages` has `request_id`, `idx`, `key` and `value`; `rejects`, if
+    given, goes to the quarantine table beside the outbox. Each new request
+    also gets a marker row, which is what later runs check. Returns the
+    number of requests newly handled.
     """
-    done = _read_outbox(spark, folder)
+    box = os.path.join(folder, "messages")
+    done = _read_outbox(spark, box)
     new_ids = handled.select("request_id").distinct()
     if done is not None:
         new_ids = new_ids.join(done.select("request_id"), "request_id", "left_anti")
-    rows = messages.join(new_ids, "request_id", "left_semi").select(
-        "request_id", F.col("idx").cast("int").alias("idx"), "key", "value",
-        F.lit(TOPIC).alias("topic"))
-    markers = new_ids.select("request_id", F.lit(None).cast("int").alias("idx"),
-                             F.lit(None).cast("binary").alias("key"),
-                             F.lit(None).cast("binary").alias("value"),
-                             F.lit(TOPIC).alias("topic"))
-    batch = rows.unionByName(markers).persist()
+    new_ids = new_ids.persist()
     try:
-        handled_now = batch.where(F.col("idx").isNull()).count()
-        batch.write.mode("append").parquet(folder)
+        if rejects is not None:
+            rejects.join(new_ids, "request_id", "left_semi").write.mode("append").parquet(
+                os.path.join(folder, "quarantine"))
+        rows = messages.join(new_ids, "request_id", "left_semi").select(
+            "request_id", F.col("idx").cast("int").alias("idx"), "key", "value",
+            F.lit(TOPIC).alias("topic"))
+        markers = new_ids.select("request_id", F.lit(None).cast("int").alias("idx"),
+                                 F.lit(None).cast("binary").alias("key"),
+                                 F.lit(None).cast("binary").alias("value"),
+                                 F.lit(TOPIC).alias("topic"))
+        rows.unionByName(markers).write.mode("append").parquet(box)
+        return new_ids.count()
     finally:
-        batch.unpersist()
-    return handled_now
+        new_ids.unpersist()
 
 
 def published_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The messages in an outbox, without the marker rows."""
-    return spark.read.parquet(folder).where(F.col("value").isNotNull())
+    return spark.read.parquet(os.path.join(folder, "messages")).where(
+        F.col("value").isNotNull())
 
 
 def forward_to_kafka(spark: SparkSession, folder: str, checkpoint: str, kafka: dict,
@@ -91,7 +97,8 @@ def forward_to_kafka(spark: SparkSession, folder: str, checkpoint: str, kafka: d
 
     The stream's checkpoint remembers which outbox files were sent.
     """
-    src = spark.readStream.schema(schema or spark.read.parquet(folder).schema).parquet(folder)
+    box = os.path.join(folder, "messages")
+    src = spark.readStream.schema(schema or spark.read.parquet(box).schema).parquet(box)
     writer = (src.where(F.col("value").isNotNull()).select("key", "value", "topic")
               .writeStream.format("kafka").option("checkpointLocation", checkpoint))
     for k, v in kafka.items():

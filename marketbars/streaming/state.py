@@ -1,0 +1,82 @@
+"""Per-symbol indicator state carried across micro-batches.
+
+Row-frame windows and `lag` are not available on streams, so the ten
+indicators are computed per symbol with `applyInPandasWithState`: each
+group holds the symbol's new candles of the micro-batch, the state holds
+its last 19 closes and volumes, and the indicators of the new rows are
+computed over state + new rows with pandas, in arrival order.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import types as T
+
+# Ship this module's code with the tasks, so executors need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+HISTORY = 19
+ARRIVAL_ORDER = ["broker_ts", "partition", "offset"]
+INDICATOR_NAMES = ["price_change", "price_change_pct", "ma_5", "ma_10", "ma_20", "volatility",
+                   "hl_spread", "oc_spread", "volume_ma", "volume_change"]
+
+OUTPUT_SCHEMA = T.StructType(
+    [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+     T.StructField("symbol", T.StringType()), T.StructField("ts", T.TimestampType())]
+    + [T.StructField(n, T.DoubleType()) for n in INDICATOR_NAMES])
+STATE_SCHEMA = T.StructType([T.StructField("closes", T.ArrayType(T.DoubleType())),
+                             T.StructField("volumes", T.ArrayType(T.DoubleType()))])
+
+
+def _pct(current: pd.Series, previous: pd.Series) -> pd.Series:
+    with np.errstate(divide="ignore", invalid="ignore"):
+        out = (current / previous - 1.0) * 100.0
+    return out.where(previous.notna() & (previous != 0), 0.0)
+
+
+def indicators(closes: pd.Series, volumes: pd.Series, highs: pd.Series, lows: pd.Series,
+               opens: pd.Series, start: int) -> pd.DataFrame:
+    """Indicators of rows `start:` of a series; rows before are history."""
+    prev_close = closes.shift(1)
+    prev_volume = volumes.shift(1)
+    out = pd.DataFrame({
+        "price_change": (closes - prev_close).fillna(0.0),
+        "price_change_pct": _pct(closes, prev_close),
+        "ma_5": closes.rolling(5, min_periods=1).mean(),
+        "ma_10": closes.rolling(10, min_periods=1).mean(),
+        "ma_20": closes.rolling(20, min_periods=1).mean(),
+        "volatility": closes.rolling(5, min_periods=1).std(ddof=1).fillna(0.0),
+        "hl_spread": highs - lows,
+        "oc_spread": (closes - opens).abs(),
+        "volume_ma": volumes.rolling(5, min_periods=1).mean(),
+        "volume_change": _pct(volumes, prev_volume),
+    })
+    return out.iloc[start:].reset_index(drop=True)
+
+
+def step(key, batches, state):
+    """One symbol, one micro-batch: indicators of the new rows, new state."""
+    rows = pd.concat(list(batches), ignore_index=True).sort_values(ARRIVAL_ORDER, kind="stable")
+    rows = rows.reset_index(drop=True)
+    if state.exists:
+        closes_before, volumes_before = state.get
+        closes_before = list(closes_before)
+        volumes_before = list(volumes_before)
+    else:
+        closes_before, volumes_before = [], []
+    n_before = len(closes_before)
+    pad = [np.nan] * n_before
+    closes = pd.Series(closes_before + rows["close"].tolist(), dtype="float64")
+    volumes = pd.Series(volumes_before + rows["volume"].tolist(), dtype="float64")
+    highs = pd.Series(pad + rows["high"].tolist(), dtype="float64")
+    lows = pd.Series(pad + rows["low"].tolist(), dtype="float64")
+    opens = pd.Series(pad + rows["open"].tolist(), dtype="float64")
+    feats = indicators(closes, volumes, highs, lows, opens, n_before)
+    state.update((closes.iloc[-HISTORY:].tolist(), volumes.iloc[-HISTORY:].tolist()))
+    out = pd.concat([rows[["partition", "offset", "symbol", "ts"]], feats], axis=1)
+    yield out
