@@ -86,3 +86,16 @@ def check_bounds(
         & (F.greatest(*prices) <= max_price)
     )
     return candles.withColumn("in_bounds", F.coalesce(ok, F.lit(False)))
+
+
+def where_parsed(df: DataFrame, condition: Column) -> DataFrame:
+    """`df.where(condition)`, parsing each row's fields once.
+
+    Catalyst pushes a filter below the projection that computes its inputs
+    and inlines their expressions, so a filter on parsed JSON or text would
+    parse again for every reference. The filter reads a cheap
+    non-deterministic column of that projection, which keeps it above; the
+    projection then parses once with shared subexpressions.
+    """
+    marked = df.withColumn("_task", F.spark_partition_id())
+    return marked.where(condition & (F.col("_task") >= 0)).drop("_task")

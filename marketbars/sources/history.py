@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.functions.columns import display_symbol, finite_double, parse_iso_utc
+from marketbars.operators.validation import where_parsed
 from marketbars.schemas import NUMBER_FIELDS
 
 FILE_SUFFIX = "_ohlcv.csv"
@@ -39,7 +40,7 @@ def typed_history(lines: DataFrame) -> DataFrame:
     ok = F.col("ts").isNotNull()
     for f in NUMBER_FIELDS:
         ok = ok & F.col(f).isNotNull()
-    return typed.where(ok)
+    return where_parsed(typed, ok)
 
 
 def read_history_files(spark: SparkSession, path: str) -> DataFrame:

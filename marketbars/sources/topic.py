@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.operators.validation import type_candles, within_range
+from marketbars.operators.validation import type_candles, where_parsed, within_range
 from marketbars.schemas import WIRE_FIELDS
 
 # Every wire field is read as text: numbers may be posted as JSON numbers
@@ -48,13 +48,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     fields are present, the numbers finite and the time an ISO date-time.
     Prices are not range-checked here.
     """
-    return typed_messages(messages).where(F.col("schema_ok")).select(*DECODED_COLUMNS)
+    return where_parsed(typed_messages(messages), F.col("schema_ok")).select(*DECODED_COLUMNS)
 
 
 def undecodable_messages(messages: DataFrame) -> DataFrame:
     """Records that do not decode, with the raw value and the reason."""
     return (
-        typed_messages(messages).where(~F.col("schema_ok"))
+        where_parsed(typed_messages(messages), ~F.col("schema_ok"))
         .select("partition", "offset", "broker_ts", F.col("raw").alias("value"),
                 F.col("schema_error").alias("error"))
     )

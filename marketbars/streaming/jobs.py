@@ -18,7 +18,7 @@ from marketbars.functions.columns import round_half_up
 from marketbars.functions.jsonfields import candles_under
 from marketbars.operators import bars as bar_ops
 from marketbars.operators.stats import statistic_columns
-from marketbars.operators.validation import candle_error, type_candles
+from marketbars.operators.validation import candle_error, type_candles, where_parsed
 from marketbars.schemas import STAT_FIELDS, WIRE_FIELDS
 from marketbars.sources import requests as rq
 from marketbars.sources import topic
@@ -131,7 +131,7 @@ def typed_ingest(requests: DataFrame) -> DataFrame:
 
 def valid_ingest(typed: DataFrame) -> DataFrame:
     """The valid candles of `typed_ingest`, keyed by `(request_id, idx)`."""
-    return typed.where(F.col("error").isNull()).select(
+    return where_parsed(typed, F.col("error").isNull()).select(
         "request_id", F.col("idx").cast("int").alias("idx"),
         "ts", "symbol", "open", "high", "low", "close", "volume")
 
