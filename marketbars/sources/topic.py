@@ -28,10 +28,12 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     parsed = F.from_json(raw, WIRE_TEXT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
     return (
         messages.select("partition", "offset", F.col("timestamp").alias("broker_ts"),
-                        raw.alias("raw"), parsed.alias("j"))
+                        raw.alias("raw"), parsed.alias("j"),
+                        F.is_valid_utf8(raw).alias("_utf8"))
         .select("partition", "offset", "broker_ts", "raw",
                 (F.col("j").isNotNull() & F.col("j._corrupt").isNull()
-                 & F.ltrim(F.col("raw")).startswith("{")).alias("json_object"),
+                 & F.ltrim(F.col("raw")).startswith("{")
+                 & F.col("_utf8")).alias("json_object"),
                 *[F.col(f"j.{f}").alias(f) for f in WIRE_FIELDS])
     )
 
