@@ -61,7 +61,10 @@ def indicators(closes: pd.Series, volumes: pd.Series, highs: pd.Series, lows: pd
 
 def step(key, batches, state):
     """One symbol, one micro-batch: indicators of the new rows, new state."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(ARRIVAL_ORDER, kind="stable")
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True).sort_values(ARRIVAL_ORDER, kind="stable")
     rows = rows.reset_index(drop=True)
     if state.exists:
         closes_before, volumes_before = state.get

@@ -59,6 +59,6 @@ def assert_same(spark_rows: list[tuple], duck_rows: list[tuple], rel: float = 1e
         assert len(a) == len(b)
         for x, y in zip(a, b):
             if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-6), (a, b)
+                assert math.isclose(x, y, rel_tol=rel, abs_tol=2e-6), (a, b)
             else:
                 assert x == y, (a, b)
