@@ -40,32 +40,30 @@ def display_symbol(exchange_symbol: Column | str) -> Column:
 def finite_double(text: Column | str) -> Column:
     """Text holding a decimal number -> DOUBLE; NULL when it is not one.
 
-    NaN, infinities and numbers outside the double range give NULL.
+    Blanks around the number are trimmed. Only digits, signs, a point and
+    an exponent mark are allowed, so suffixes (`1.5d`), hex and words are
+    refused; NaN, infinities and numbers outside the double range give NULL.
     """
     t = F.trim(_col(text))
-    d = F.when(t.rlike(NUMERIC_TEXT), t.try_cast("double"))
-    return F.when(d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
+    d = t.try_cast("double")
+    plain = F.translate(t, "0123456789+-.eE", "") == ""
+    return F.when(plain & ~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
 
 
 def parse_iso_utc(text: Column | str) -> Column:
     """ISO date-time text -> TIMESTAMP; NULL when the text is not one.
 
-    A missing offset means UTC. The text is rewritten to a canonical form
-    with an explicit offset first, so the result never depends on the
-    session time zone.
+    `yyyy-MM-dd`, `T` or a space, `HH:mm`, optional `:ss` with an optional
+    fraction, optional `Z` or `+hh:mm` / `-hh:mm`; no offset means UTC. The
+    strict pattern is checked once; missing seconds and a missing offset
+    are then filled in, so the result never depends on the session zone.
     """
     t = _col(text)
-
-    def group(i: int) -> Column:
-        return F.regexp_extract(t, ISO_DATETIME, i)
-
-    seconds = F.when(group(5) == "", F.lit("00")).otherwise(group(5))
-    zone = F.when(group(7).isin("", "Z"), F.lit("+00:00")).otherwise(group(7))
-    canonical = F.concat(
-        group(1), F.lit("T"), group(2), F.lit(":"), group(3), F.lit(":"), seconds,
-        group(6), zone,
-    )
-    return F.when(t.rlike(ISO_DATETIME), canonical.try_cast("timestamp"))
+    with_seconds = F.when(F.substring(t, 17, 1) == ":", t).otherwise(
+        F.concat(F.substring(t, 1, 16), F.lit(":00"), F.substring(t, 17, 1 << 20)))
+    has_zone = t.endswith("Z") | F.substring(t, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, with_seconds).otherwise(F.concat(with_seconds, F.lit("Z")))
+    return F.when(t.rlike(ISO_DATETIME), zoned.try_cast("timestamp"))
 
 
 def iso_utc_text(ts: Column | str) -> Column:

@@ -19,9 +19,6 @@ from marketbars.schemas import INTERVALS
 FIXED_SECONDS = {"1m": 60, "5m": 300, "15m": 900, "30m": 1800, "1h": 3600,
                  "4h": 14400, "1d": 86400}
 
-# Each coarse interval is a union of buckets of the one it is built from.
-ROLLUP_PARENT = {"5m": "1m", "15m": "5m", "30m": "15m", "1h": "30m", "4h": "1h",
-                 "1d": "4h", "1w": "1d", "1M": "1d"}
 
 BAR_COLUMNS = ["symbol", "ts", "open", "high", "low", "close", "volume", "candles"]
 
@@ -96,15 +93,16 @@ def multi_interval_bars(candles: DataFrame,
                         by: Sequence[str] = ("symbol",)) -> DataFrame:
     """Bars of all nine intervals with the code in `interval`.
 
-    Only the `1m` bars read the candles; each coarser interval is rolled up
-    from the finer bars (`5m` from `1m`, ..., `1w` and `1M` from `1d`), so
-    rolling up fine bars gives the coarse bars by construction.
+    Only the `1m` bars read the candles. Every bucket of a coarser interval
+    is a union of whole minutes, so each coarser interval is rolled up from
+    the `1m` bars, which carry the order keys of their first and last
+    candle; rolling up fine bars gives the coarse bars by construction. The
+    eight roll-ups share the one `1m` shuffle and are independent stages.
     """
-    levels = {"1m": resample_with_keys(candles, "1m", order, by)}
-    for interval in INTERVALS[1:]:
-        levels[interval] = rollup_bars(levels[ROLLUP_PARENT[interval]], interval, by)
+    minutes = resample_with_keys(candles, "1m", order, by)
     out = None
     for interval in INTERVALS:
-        part = levels[interval].select(F.lit(interval).alias("interval"), *by, *BAR_COLUMNS[1:])
+        level = minutes if interval == "1m" else rollup_bars(minutes, interval, by)
+        part = level.select(F.lit(interval).alias("interval"), *by, *BAR_COLUMNS[1:])
         out = part if out is None else out.unionByName(part)
     return out
