@@ -15,6 +15,7 @@ loss, so a step size of `learning_rate / 2` matches boosting with
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from marketbars.schemas import FEATURES
 
 SCALED = [f"{f}_z" for f in FEATURES]
+ROWS_PER_PARTITION = 500_000
 
 
 @dataclass(frozen=True)
@@ -38,12 +40,13 @@ class BoostingParams:
     max_bins: int = 32
 
 
-def scaling_stats(train: DataFrame) -> dict[str, tuple[float, float]]:
+def scaling_stats(train: DataFrame, with_count: bool = False):
     """Feature -> (mean, population deviation, 0 replaced by 1) over `train`.
 
-    One aggregate; only its single row of 28 numbers reaches the driver.
+    One aggregate; only its single row of 28 numbers (and, with
+    `with_count`, the row count) reaches the driver.
     """
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("__rows")]
     for f in FEATURES:
         aggs += [F.avg(f).alias(f"{f}__mean"), F.stddev_pop(f).alias(f"{f}__std")]
     row = train.agg(*aggs).first()
@@ -54,7 +57,7 @@ def scaling_stats(train: DataFrame) -> dict[str, tuple[float, float]]:
         if mean is None:
             raise ValueError("no training rows")
         stats[f] = (float(mean), float(std) if std else 1.0)
-    return stats
+    return (stats, int(row["__rows"])) if with_count else stats
 
 
 def scaler(stats: dict[str, tuple[float, float]]) -> SQLTransformer:
@@ -73,8 +76,14 @@ def scaled_array(stats: dict[str, tuple[float, float]]):
 
 def fit_price_model(train: DataFrame, params: BoostingParams = BoostingParams(),
                     label: str = "label") -> PipelineModel:
-    """Fit scaling on `train` alone, then the boosted trees on the scaled rows."""
-    stats = scaling_stats(train)
+    """Fit scaling on `train` alone, then the boosted trees on the scaled rows.
+
+    Boosting makes several passes per tree over the training rows, so they
+    are cached, in one partition per `ROWS_PER_PARTITION` rows: enough
+    tasks to spread a large set, and few enough that a small one does not
+    pay per-task overhead hundreds of times.
+    """
+    stats, count = scaling_stats(train, with_count=True)
     booster = GBTRegressor(
         featuresCol="features", labelCol=label, predictionCol="prediction",
         maxIter=params.trees, maxDepth=params.depth, stepSize=params.learning_rate / 2,
@@ -85,7 +94,8 @@ def fit_price_model(train: DataFrame, params: BoostingParams = BoostingParams(),
         VectorAssembler(inputCols=SCALED, outputCol="features"),
         booster,
     ])
-    rows = train.select(*FEATURES, label).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = max(1, math.ceil(count / ROWS_PER_PARTITION))
+    rows = train.select(*FEATURES, label).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return pipeline.fit(rows)
     finally:
