@@ -185,3 +185,16 @@ def score_single_candles(spark: SparkSession, data_dir: str,
           ["current_price", "predicted_price", "expected_change_pct"]],
         F.lit(None).cast("string").alias("trading_signal"))
     return scored.unionByName(refused)
+
+
+def model_trading_signals(spark: SparkSession, data_dir: str,
+                          model_path: str | None = None) -> DataFrame:
+    """Every history row with the saved model's forecast of the next close,
+    the expected change and the five-level signal."""
+    preds = predict_next_close(spark, data_dir, model_path)
+    closes = history.read_history_csv(spark, data_dir).select("file_name", "line_no", "close")
+    change = expected_change_pct("close", "prediction")
+    return preds.join(closes, ["file_name", "line_no"]).select(
+        "file_name", "line_no", "symbol", "ts",
+        F.col("close").alias("current_price"), F.col("prediction").alias("predicted_price"),
+        change.alias("expected_change_pct"), trading_signal(change).alias("trading_signal"))
