@@ -34,7 +34,14 @@ def default_model_path(spark: SparkSession, data_dir: str) -> str:
 
 def _train(spark: SparkSession, data_dir: str, params: mdl.BoostingParams,
            model_path: str) -> tuple[PipelineModel, DataFrame]:
-    labelled = history.labelled_rows(spark, data_dir)
+    """Fit and save the model; returns it and the labelled rows.
+
+    The labelled feature rows feed the scaling statistics, the fit and the
+    metrics, so they are checkpointed once to the shared checkpoint folder:
+    computed a single time and safe from lost executors.
+    """
+    shared_dir(spark)
+    labelled = history.labelled_rows(spark, data_dir).checkpoint(eager=True)
     model = mdl.fit_price_model(labelled.where(F.col("split") == "train"), params)
     mdl.save_model(model, model_path)
     return model, labelled

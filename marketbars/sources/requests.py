@@ -26,18 +26,17 @@ ELEMENT_COLUMNS = ["request_id", "route", "idx", *WIRE_FIELDS]
 
 
 def requests_once(requests: DataFrame, *routes: str) -> DataFrame:
-    """Requests on `routes`, one row per request id (the earliest landing).
+    """Requests on `routes`, one row per request id.
 
-    Copies of a request share its body. `min_by` keeps the partial
-    aggregate map-side, and the result stays hash-partitioned by
+    Copies of a request (retries and double landings) carry the same body,
+    so any one of them stands for it; the hash aggregate keeps the first
+    per task before the shuffle, and the result stays hash-partitioned by
     `request_id` for the per-request aggregates that follow.
     """
-    picked = F.min_by(F.struct("route", "body", "received_at"), "received_at")
     return (
         requests.where(F.col("route").isin(*routes))
-        .groupBy("request_id")
-        .agg(picked.alias("r"))
-        .select("request_id", "r.route", "r.body", "r.received_at")
+        .select("request_id", "route", "body", "received_at")
+        .dropDuplicates(["request_id"])
     )
 
 
