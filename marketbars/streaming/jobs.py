@@ -227,9 +227,23 @@ RESULT_SCHEMA = (
 
 
 def read_results(spark: SparkSession, output: str) -> DataFrame:
-    """All result documents in batch order, unreadable files skipped."""
+    """All result documents in batch order; unreadable records are dropped."""
     from marketbars.streaming.sinks import read_batches
 
     docs = read_batches(spark, _out(output, RESULTS), RESULT_SCHEMA, fmt="json")
-    return docs.select(F.col("batch_id").cast("string").alias("batch_id"), "timestamp",
-                       "batch_statistics", "prediction").orderBy(F.col("batch_id").cast("long"))
+    return docs.where(F.col("batch").isNotNull()).select(
+        F.col("batch_id").cast("string").alias("batch_id"), "timestamp", "batch_statistics",
+        "prediction").orderBy(F.col("batch_id").cast("long"))
+
+
+def read_result_files(spark: SparkSession, folder: str,
+                      pattern: str = "batch_*.json") -> DataFrame:
+    """Result documents kept one pretty-printed JSON file per batch
+    (`batch_<id>.json`, with `batch_id` inside), in file-name order.
+    Files that do not parse are skipped."""
+    schema = RESULT_SCHEMA.replace("batch string", "batch_id string")
+    docs = (spark.read.schema(schema + ", _corrupt string")
+            .option("multiLine", True).option("pathGlobFilter", pattern)
+            .option("columnNameOfCorruptRecord", "_corrupt").json(folder))
+    return (docs.where(F.col("_corrupt").isNull() & F.col("batch_id").isNotNull())
+            .withColumn("file", F.input_file_name()).orderBy("file").drop("file", "_corrupt"))

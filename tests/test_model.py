@@ -81,3 +81,49 @@ def test_stream_signals_write_one_document_per_batch(trained, spark, small_dir,
     assert len(docs) == 1
     assert docs[0]["prediction"]["symbol"] is not None
     assert docs[0]["batch_statistics"]["num_messages"] > 0
+
+
+def test_signal_documents_per_batch_and_restart(trained, spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from marketbars.sources import tables
+    from marketbars.streaming import jobs
+
+    path, _ = trained
+    fitted = model.saved_model(spark, small_dir, path)
+    msgs = tables.read_table(spark, small_dir, tables.CANDLE_MESSAGES)
+    source = str(tmp_path / "source")
+    # Three micro-batches; the middle one is an empty file.
+    msgs.where(F.col("offset") % 2 == 0).coalesce(1).write.parquet(source + "/b0")
+    msgs.limit(0).coalesce(1).write.parquet(source + "/b1")
+    msgs.where(F.col("offset") % 2 == 1).coalesce(1).write.parquet(source + "/b2")
+    stream = (spark.readStream.schema(msgs.schema).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", True).parquet(source))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    jobs.signals_stream(stream, fitted, out, ck)
+    first = jobs.read_results(spark, out).collect()
+    assert len(first) == 2
+    restarted = (spark.readStream.schema(msgs.schema).option("maxFilesPerTrigger", 1)
+                 .option("recursiveFileLookup", True).parquet(source))
+    jobs.signals_stream(restarted, fitted, out, ck)
+    assert len(jobs.read_results(spark, out).collect()) == 2
+
+
+def test_reference_style_result_files(spark, tmp_path):
+    from marketbars.streaming.jobs import read_result_files
+
+    folder = tmp_path / "results"
+    folder.mkdir()
+    # Made-up result documents: two good files, one broken, one unrelated.
+    doc = ('{\n  "batch_id": "%s",\n  "timestamp": "2025-06-01T10:00:00",\n'
+           '  "batch_statistics": {"num_messages": 2, "avg_close": 1.5, "avg_volume": 2.0,\n'
+           '    "price_range": 1.0, "total_volume": 4.0},\n'
+           '  "prediction": {"symbol": "QIRN/USDT", "current_price": 1.5,\n'
+           '    "predicted_price": 1.6, "expected_change_pct": 6.67, "trading_signal": "STRONG BUY"}\n}')
+    (folder / "batch_00000001.json").write_text(doc % "00000001")
+    (folder / "batch_00000002.json").write_text(doc % "00000002")
+    (folder / "batch_00000003.json").write_text('{"batch_id": ')
+    (folder / "notes.txt").write_text("not a result")
+    got = read_result_files(spark, str(folder)).collect()
+    assert [r["batch_id"] for r in got] == ["00000001", "00000002"]
+    assert got[0]["prediction"]["trading_signal"] == "STRONG BUY"
