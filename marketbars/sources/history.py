@@ -18,6 +18,8 @@ from marketbars.schemas import NUMBER_FIELDS
 FILE_SUFFIX = "_ohlcv.csv"
 HISTORY_COLUMNS = ["file_name", "line_no", "ts", "symbol", "open", "high", "low", "close",
                    "volume"]
+# Widest CSV line read from history files.
+MAX_CSV_COLUMNS = 16
 # Series order within a symbol: candle time, then file, then line.
 SERIES_ORDER = ["ts", "file_name", "line_no"]
 
@@ -43,20 +45,33 @@ def typed_history(lines: DataFrame) -> DataFrame:
     return where_parsed(typed, ok)
 
 
-def read_history_files(spark: SparkSession, path: str) -> DataFrame:
-    """History CSV files under `path` as a line table.
+def read_history_files(spark: SparkSession, path: str, sep: str = ",", quote: str = '"',
+                       encoding: str = "UTF-8") -> DataFrame:
+    """History CSV files under `path` as a line table, columns bound by name.
 
-    Columns are bound by name from each file's header, so files with
-    reordered or missing columns read the same. `line_no` here is an
-    increasing row id within each file split, not the text line number.
+    Spark's CSV reader takes the header of one file and binds the others by
+    position, so files are read without a header here: each file's header
+    row (the row naming `timestamp`) is found and joined back to the file's
+    other rows, and every field is looked up by its name in that header.
+    Files with reordered or missing columns read correctly; a file without
+    a header gives no rows. `line_no` is an increasing row id within each
+    file split, not the text line number.
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .csv(path).withColumn("file_name", F.input_file_name()))
-    for c in ["timestamp", "symbol", "open", "high", "low", "close", "volume"]:
-        if c not in raw.columns:
-            raw = raw.withColumn(c, F.lit(None).cast("string"))
-    return raw.select(
-        "file_name",
-        (F.monotonically_increasing_id()).alias("line_no"),
-        "timestamp", "symbol", "open", "high", "low", "close", "volume",
-    )
+    schema = ", ".join(f"_c{i} string" for i in range(MAX_CSV_COLUMNS))
+    raw = (spark.read.schema(schema)
+           .options(header=False, sep=sep, quote=quote, encoding=encoding)
+           .csv(path)
+           .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
+                   F.monotonically_increasing_id().alias("line_no"),
+                   F.array(*[F.trim(F.col(f"_c{i}")) for i in range(MAX_CSV_COLUMNS)])
+                   .alias("fields")))
+    is_header = F.coalesce(F.array_contains("fields", "timestamp"), F.lit(False))
+    headers = raw.where(is_header).groupBy("file_name").agg(F.first("fields").alias("header"))
+    rows = raw.where(~is_header).join(headers, "file_name")
+
+    def field(name: str):
+        pos = F.array_position("header", name).cast("int")
+        return F.when(pos > 0, F.try_element_at("fields", pos))
+
+    return rows.select("file_name", "line_no",
+                       *[field(c).alias(c) for c in ["timestamp", "symbol", *NUMBER_FIELDS]])

@@ -109,3 +109,22 @@ def test_unparseable_lines_are_dropped(spark, scratch):
 def test_every_row_keeps_one_feature_row(spark, odd_dir, chunk):
     feats = history.history_features(spark, odd_dir, chunk_seconds=chunk)
     assert feats.count() == history.read_history_csv(spark, odd_dir).count()
+
+
+def test_history_files_bind_columns_by_name(spark, scratch):
+    from marketbars.sources.history import read_history_files, typed_history
+    folder = scratch + "/csv"
+    import os
+    os.makedirs(folder)
+    # Made-up history files: one with reordered columns, one without symbol.
+    with open(os.path.join(folder, "QIRNUSDT_ohlcv.csv"), "w") as fh:
+        fh.write("close,timestamp,volume,symbol,open,high,low\n")
+        fh.write("1.5,2025-06-01T00:00:00,10,QIRN/USDT,1,2,0.5\n")
+        fh.write("1.6,2025-06-01T01:00:00Z,11,QIRN/USDT,1.5,1.7,1.4\n")
+    with open(os.path.join(folder, "VOXLUSDT_ohlcv.csv"), "w") as fh:
+        fh.write("timestamp,open,high,low,close,volume\n")
+        fh.write("2025-06-01T00:00:00,3,4,2,3.5,7\n")
+        fh.write("2025-06-01T01:00:00,3,4,2,n/a,7\n")
+    rows = typed_history(read_history_files(spark, folder)).orderBy("symbol", "ts").collect()
+    assert [(r["symbol"], r["close"], r["volume"]) for r in rows] == [
+        ("QIRN/USDT", 1.5, 10.0), ("QIRN/USDT", 1.6, 11.0), ("VOXL/USDT", 3.5, 7.0)]
