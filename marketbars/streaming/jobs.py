@@ -24,6 +24,7 @@ from marketbars.sources import requests as rq
 from marketbars.sources import topic
 from marketbars.sources.outbox import TOPIC, encode_candles
 from marketbars.streaming import state
+from marketbars.sources.tables import spread_small
 from marketbars.streaming.sinks import run_available, write_batch
 
 TOPIC_ORDER = ("ts", "broker_ts", "partition", "offset")
@@ -39,10 +40,8 @@ def _out(output: str, name: str) -> str:
 def decode_stream(records: DataFrame, output: str, checkpoint: str, once: bool = True):
     """Decode topic records: accepted candles to `candles`, the rest with
     their raw value and reason to `quarantine`."""
-    typed = topic.typed_messages(records)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def handle(records_batch: DataFrame, batch_id: int) -> None:
+        batch = topic.typed_messages(spread_small(records_batch)).persist()
         write_batch(batch.where("schema_ok").select(*topic.DECODED_COLUMNS),
                     _out(output, CANDLES), batch_id)
         write_batch(batch.where(~F.col("schema_ok")).select(
@@ -50,7 +49,7 @@ def decode_stream(records: DataFrame, output: str, checkpoint: str, once: bool =
             F.col("schema_error").alias("error")), _out(output, QUARANTINE), batch_id)
         batch.unpersist()
 
-    return run_available(typed, handle, checkpoint, once=once)
+    return run_available(records, handle, checkpoint, once=once)
 
 
 def hourly_bars_stream(records: DataFrame, output: str, checkpoint: str,
@@ -144,10 +143,8 @@ def ingest_stream(requests: DataFrame, output: str, checkpoint: str, once: bool
     and, encoded, to the topic `outbox`; rejects and unreadable bodies go
     with their reason to `quarantine`. Each request id is handled once.
     """
-    typed = typed_ingest(requests)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def handle(requests_batch: DataFrame, batch_id: int) -> None:
+        batch = typed_ingest(spread_small(requests_batch)).persist()
         good = valid_ingest(batch)
         write_batch(good, _out(output, CANDLES), batch_id)
         write_batch(encode_candles(good).select("request_id", "idx", "key", "value",
@@ -158,7 +155,7 @@ def ingest_stream(requests: DataFrame, output: str, checkpoint: str, once: bool
             _out(output, QUARANTINE), batch_id)
         batch.unpersist()
 
-    return run_available(typed, handle, checkpoint, once=once)
+    return run_available(requests, handle, checkpoint, once=once)
 
 
 def technical_features_stream(records: DataFrame, output: str, checkpoint: str,
@@ -188,9 +185,8 @@ def signals_stream(records: DataFrame, model: PipelineModel, output: str, checkp
     """
     from marketbars.plans.model import score_snapshots
 
-    valid = topic.valid_candles(records)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(records_batch: DataFrame, batch_id: int) -> None:
+        batch = topic.valid_candles(spread_small(records_batch))
         row = F.struct(*[F.col(c) for c in ["symbol", "open", "high", "low", "close",
                                             "volume"]])
         order = F.struct(*[F.col(c) for c in TOPIC_ORDER])
@@ -214,7 +210,7 @@ def signals_stream(records: DataFrame, model: PipelineModel, output: str, checkp
         )
         write_batch(docs, _out(output, RESULTS), batch_id, fmt="json")
 
-    return run_available(valid, handle, checkpoint, once=once)
+    return run_available(records, handle, checkpoint, once=once)
 
 
 RESULT_SCHEMA = (
