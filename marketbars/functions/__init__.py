@@ -1,0 +1 @@
+"""Column expressions: parsing, symbols, times, signals, report text and features."""

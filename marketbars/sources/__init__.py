@@ -1,0 +1 @@
+"""Readers of the landed tables and writers of the topic outbox."""

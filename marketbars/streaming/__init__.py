@@ -1,0 +1 @@
+"""Structured Streaming jobs, stream sources, idempotent sinks and per-symbol state."""

@@ -127,3 +127,40 @@ def test_reference_style_result_files(spark, tmp_path):
     got = read_result_files(spark, str(folder)).collect()
     assert [r["batch_id"] for r in got] == ["00000001", "00000002"]
     assert got[0]["prediction"]["trading_signal"] == "STRONG BUY"
+
+
+def test_per_symbol_metrics_match_a_direct_computation(trained, spark, small_dir):
+    path, _ = trained
+    fitted = model.saved_model(spark, small_dir, path)
+    scored = mdl.predict(fitted, history.labelled_rows(spark, small_dir)).select(
+        "symbol", "split", "label", "prediction").toPandas()
+    got = {(r["symbol"], r["split"]): r
+           for r in model.per_symbol_model_metrics(spark, small_dir, path).collect()}
+    assert len(got) == scored.groupby(["symbol", "split"]).ngroups
+    for (symbol, split), g in scored.groupby(["symbol", "split"]):
+        err = g["prediction"] - g["label"]
+        sst = ((g["label"] - g["label"].mean()) ** 2).sum()
+        r = got[(symbol, split)]
+        assert r["rows"] == len(g)
+        assert r["mae"] == pytest.approx(err.abs().mean(), rel=1e-9)
+        if sst > 0:
+            assert r["r2"] == pytest.approx(1 - (err ** 2).sum() / sst, rel=1e-6, abs=1e-9)
+        else:
+            assert r["r2"] is None
+
+
+def test_equal_features_give_equal_predictions(trained, spark, small_dir):
+    path, _ = trained
+    fitted = model.saved_model(spark, small_dir, path)
+    rows = history.history_features(spark, small_dir).limit(20)
+    twice = rows.unionByName(rows.withColumn("line_no", F.col("line_no") + 1_000_000))
+    preds = mdl.predict(fitted, twice).withColumn("line_no", F.col("line_no") % 1_000_000)
+    per_row = preds.groupBy("file_name", "line_no").agg(
+        F.countDistinct("prediction").alias("n")).collect()
+    assert all(r["n"] == 1 for r in per_row)
+
+
+def test_load_or_train_reuses_the_saved_model(trained, spark, small_dir):
+    path, _ = trained
+    info = model.load_or_train_model(spark, small_dir, path).first()
+    assert info["trees"] == FEW_TREES.trees and info["model_path"] == path
