@@ -70,9 +70,25 @@ def resample_with_keys(candles: DataFrame, interval: str = "1h",
 
 
 def rollup_bars(bars: DataFrame, interval: str, by: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Coarser bars from finer bars that carry `_first` and `_last`."""
-    return _bars(bars, interval, by, F.col("_first"), F.col("_last"), F.col("open"),
-                 F.col("close"), F.sum("candles"))
+    """Coarser bars from finer bars of the same series.
+
+    A coarse bucket's first candle is the first candle of its earliest fine
+    bar, and fine bars have distinct times within a series, so ordering by
+    bar time is exact. With a plain timestamp as the order key the partial
+    and final aggregates are hash aggregates.
+    """
+    return (
+        bars.groupBy(*by, bucket_start("ts", interval).alias("_bucket"))
+        .agg(
+            F.min_by("open", "ts").alias("open"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.max_by("close", "ts").alias("close"),
+            F.sum("volume").alias("volume"),
+            F.sum("candles").alias("candles"),
+        )
+        .withColumnRenamed("_bucket", "ts")
+    )
 
 
 def resample_candles(candles: DataFrame, interval: str = "1h",
@@ -95,11 +111,11 @@ def multi_interval_bars(candles: DataFrame,
 
     Only the `1m` bars read the candles. Every bucket of a coarser interval
     is a union of whole minutes, so each coarser interval is rolled up from
-    the `1m` bars, which carry the order keys of their first and last
-    candle; rolling up fine bars gives the coarse bars by construction. The
-    eight roll-ups share the one `1m` shuffle and are independent stages.
+    the `1m` bars; rolling up fine bars gives the coarse bars by
+    construction. The eight roll-ups share the one `1m` shuffle and are
+    independent stages.
     """
-    minutes = resample_with_keys(candles, "1m", order, by)
+    minutes = resample_candles(candles, "1m", order, by)
     out = None
     for interval in INTERVALS:
         level = minutes if interval == "1m" else rollup_bars(minutes, interval, by)
