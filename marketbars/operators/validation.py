@@ -93,7 +93,7 @@ def where_parsed(df: DataFrame, condition: Column) -> DataFrame:
 
     Catalyst pushes a filter below the projection that computes its inputs
     and inlines their expressions, so a filter on parsed JSON or text would
-    parse again for every reference. The filter reads a cheap
+    parse again for every use. The filter reads a cheap
     non-deterministic column of that projection, which keeps it above; the
     projection then parses once with shared subexpressions.
     """

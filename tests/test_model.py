@@ -109,7 +109,7 @@ def test_signal_documents_per_batch_and_restart(trained, spark, small_dir, tmp_p
     assert len(jobs.read_results(spark, out).collect()) == 2
 
 
-def test_reference_style_result_files(spark, tmp_path):
+def test_pretty_printed_result_files(spark, tmp_path):
     from marketbars.streaming.jobs import read_result_files
 
     folder = tmp_path / "results"
