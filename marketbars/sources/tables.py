@@ -24,11 +24,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def table_schema(spark: SparkSession, data_dir: str, name: str):
-    """The schema of a landed table, for stream sources that need one up front."""
-    return read_table(spark, data_dir, name).schema
-
-
 def spread_small(df: DataFrame) -> DataFrame:
     """Spread an input read as fewer splits than the session has cores.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.operators.validation import type_candles, where_parsed, within_range
+from marketbars.operators.validation import filter_valid, type_candles, where_parsed
 from marketbars.schemas import WIRE_FIELDS
 
 # Every wire field is read as text: numbers may be posted as JSON numbers
@@ -64,7 +64,7 @@ def undecodable_messages(messages: DataFrame) -> DataFrame:
 
 def valid_candles(messages: DataFrame) -> DataFrame:
     """Decoded candles whose close lies in [low, high]."""
-    return decode_messages(messages).where(within_range())
+    return filter_valid(decode_messages(messages))
 
 
 def read_topic_stream(spark: SparkSession, source: str, *, kafka: dict | None = None,

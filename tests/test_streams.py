@@ -116,3 +116,20 @@ def test_stream_ingest_equals_batch(spark, odd_dir, scratch):
     assert_same(rows_of_spark(got), rows_of_spark(want))
     again = streams.stream_ingest(spark, odd_dir, run=run)
     assert again.count() == got.count()
+
+
+def test_topic_quarantine_and_file_stream(spark, odd_dir, topic_parts, scratch):
+    msgs = tables.read_table(spark, odd_dir, tables.CANDLE_MESSAGES)
+    good = topic_src.decode_messages(msgs)
+    bad = topic_src.undecodable_messages(msgs)
+    assert good.count() + bad.count() == msgs.count()
+    assert bad.where("error is null").count() == 0
+    schema, parts, source = topic_parts
+    for i, part in enumerate(parts):
+        _files_of(spark, part, source, i)
+    stream = topic_src.read_topic_stream(spark, source, schema=schema, max_files_per_trigger=1)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    jobs.decode_stream(stream, out, ck)
+    got = sinks.read_batches(spark, os.path.join(out, jobs.CANDLES), streams.DECODED_SCHEMA)
+    assert got.select("batch_id").distinct().count() == 3
+    assert got.count() == good.count()
