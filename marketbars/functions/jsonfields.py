@@ -76,22 +76,10 @@ def _list_fields(body: pd.Series, key: pd.Series) -> pd.Series:
     return pd.Series([one(b, k) for b, k in zip(body, key)], dtype=object)
 
 
-def candle_list(body: Column, key: str) -> Column:
+def candle_list(body: Column, key: str | Column) -> Column:
     """`array<struct<seven string fields>>` of the list under `key`.
 
     NULL when the body is not a JSON object or holds no list under `key`.
     Elements that are not objects give a struct of NULLs.
     """
-    return _list_fields(body, F.lit(key))
-
-
-def candle_object(body: Column) -> Column:
-    """A one-element array with the fields of a body that is one candle
-    object; NULL when the body is not a JSON object."""
-    return _list_fields(body, F.lit(""))
-
-
-def candles_under(body: Column, key: Column) -> Column:
-    """Like `candle_list`, with the list key per row; an empty key means the
-    body itself is one candle object."""
-    return _list_fields(body, key)
+    return _list_fields(body, F.lit(key) if isinstance(key, str) else key)

@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions.jsonfields import candle_list, candle_object
+from marketbars.functions.jsonfields import candle_list
 from marketbars.schemas import WIRE_FIELDS
 
+# Every wire field is read as text; typing happens in `type_candles`.
+WIRE_TEXT_SCHEMA = ", ".join(f"`{f}` string" for f in WIRE_FIELDS)
+
 ADD = "/ohlcv/add"
 BATCH = "/ohlcv/batch"
 PREDICT = "/predict"
@@ -40,36 +43,66 @@ def requests_once(requests: DataFrame, *routes: str) -> DataFrame:
     )
 
 
-def list_elements(requests: DataFrame) -> DataFrame:
+def _is_object(body) -> F.Column:
+    """True when `body` parses as one JSON object."""
+    probe = F.from_json(body, "`_` string, `_corrupt` string",
+                        {"columnNameOfCorruptRecord": "_corrupt"})
+    return F.coalesce(probe.isNotNull() & probe["_corrupt"].isNull()
+                      & F.ltrim(body).startswith("{"), F.lit(False))
+
+
+def candle_items(body, route) -> F.Column:
+    """The posted candles of a request as JSON texts, parsed in the JVM.
+
+    `/ohlcv/batch` and `/predict` bodies give the elements of their list
+    (NULL when the body holds no list under its key); single-candle routes
+    give the body itself when it is a JSON object. Numbers inside are
+    re-rendered by the JSON reader but keep their double value.
+    """
+    lists = F.from_json(body, "`data` array<string>, `ohlcv_data` array<string>")
+    return (
+        F.when(route == BATCH, lists["data"])
+        .when(route == PREDICT, lists["ohlcv_data"])
+        .otherwise(F.when(_is_object(body), F.array(body)))
+    )
+
+
+def _fields_of(item) -> list[F.Column]:
+    c = F.from_json(item, WIRE_TEXT_SCHEMA)
+    return [c[f].alias(f) for f in WIRE_FIELDS]
+
+
+def list_elements(requests: DataFrame, as_written: bool = False) -> DataFrame:
     """One row per posted list element with its 0-based `idx` and the seven
-    wire fields as text (numbers as written, NULL when missing or null).
+    wire fields as text (NULL when missing or null).
 
     A request whose list is missing, empty or unreadable keeps one row with
     `idx` and every field NULL. `n` is the list length (NULL when there is
-    no list).
+    no list). By default the JSON is parsed in the JVM, which re-renders
+    numbers (`2.80671E-4`); `as_written=True` keeps each number's posted
+    text with an Arrow-batched helper, for outputs that show it.
     """
-    key = F.when(F.col("route") == BATCH, F.lit(LIST_KEYS[BATCH])).otherwise(
-        F.lit(LIST_KEYS[PREDICT]))
-    items = candle_list(F.col("body"), key)
+    if as_written:
+        key = F.when(F.col("route") == BATCH, F.lit(LIST_KEYS[BATCH])).otherwise(
+            F.lit(LIST_KEYS[PREDICT]))
+        items = candle_list(F.col("body"), key)
+        fields = [F.col(f"c.{f}").alias(f) for f in WIRE_FIELDS]
+    else:
+        items = candle_items(F.col("body"), F.col("route"))
+        fields = _fields_of(F.col("c"))
     return (
         requests.select("request_id", "route", items.alias("items"))
         .select("request_id", "route", F.size("items").alias("_n"),
                 F.col("items").isNotNull().alias("has_list"),
                 F.posexplode_outer("items").alias("idx", "c"))
         .select("request_id", "route", F.when(F.col("has_list"), F.col("_n")).alias("n"),
-                "has_list", "idx", *[F.col(f"c.{f}").alias(f) for f in WIRE_FIELDS])
+                "has_list", "idx", *fields)
     )
 
 
 def single_candles(requests: DataFrame) -> DataFrame:
     """One row per single-candle request: `idx` 0, the seven fields as text,
     and `json_object` telling whether the body is a JSON object."""
-    item = candle_object(F.col("body"))
-    return (
-        requests.select("request_id", "route", item.alias("items"))
-        .select("request_id", "route", F.lit(0).alias("idx"),
-                F.col("items").isNotNull().alias("json_object"),
-                F.col("items")[0].alias("c"))
-        .select("request_id", "route", "idx", "json_object",
-                *[F.col(f"c.{f}").alias(f) for f in WIRE_FIELDS])
-    )
+    return requests.select(
+        "request_id", "route", F.lit(0).alias("idx"),
+        _is_object(F.col("body")).alias("json_object"), *_fields_of(F.col("body")))

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.functions.columns import round_half_up
-from marketbars.functions.jsonfields import candles_under
 from marketbars.operators import bars as bar_ops
 from marketbars.operators.stats import statistic_columns
 from marketbars.operators.validation import candle_error, type_candles, where_parsed
@@ -117,12 +116,7 @@ def typed_ingest(requests: DataFrame) -> DataFrame:
     """Posted candles of the ingest routes, typed, with `error` (NULL when
     valid). Works on a table and on a stream; each request id once."""
     reqs = requests.where(F.col("route").isin(rq.ADD, rq.BATCH)).dropDuplicates(["request_id"])
-    key = F.when(F.col("route") == rq.ADD, F.lit("")).otherwise(F.lit(rq.LIST_KEYS[rq.BATCH]))
-    elements = (
-        reqs.select("request_id", "route", candles_under(F.col("body"), key).alias("items"))
-        .select("request_id", "route", F.posexplode_outer("items").alias("idx", "c"))
-        .select("request_id", "idx", *[F.col(f"c.{f}").alias(f) for f in WIRE_FIELDS])
-    )
+    elements = rq.list_elements(reqs).select("request_id", "idx", *WIRE_FIELDS)
     return type_candles(elements, object_flag=None).withColumn(
         "error", F.when(F.col("idx").isNull(), F.lit("Body holds no candle list"))
         .otherwise(candle_error()))
