@@ -110,15 +110,29 @@ def multi_interval_bars(candles: DataFrame,
     """Bars of all nine intervals with the code in `interval`.
 
     Only the `1m` bars read the candles. Every bucket of a coarser interval
-    is a union of whole minutes, so each coarser interval is rolled up from
-    the `1m` bars; rolling up fine bars gives the coarse bars by
-    construction. The eight roll-ups share the one `1m` shuffle and are
-    independent stages.
+    is a union of whole minutes, so the coarser intervals are rolled up from
+    the `1m` bars (rolling up fine bars gives the coarse bars by
+    construction): each minute bar is tagged with its bucket in each of the
+    eight coarser intervals, and one aggregate on `(interval, symbol,
+    bucket)` builds them all, ordered by bar time as in `rollup_bars`.
     """
     minutes = resample_candles(candles, "1m", order, by)
-    out = None
-    for interval in INTERVALS:
-        level = minutes if interval == "1m" else rollup_bars(minutes, interval, by)
-        part = level.select(F.lit(interval).alias("interval"), *by, *BAR_COLUMNS[1:])
-        out = part if out is None else out.unionByName(part)
-    return out
+    tags = F.array(*[
+        F.struct(F.lit(interval).alias("interval"), bucket_start("ts", interval).alias("bucket"))
+        for interval in INTERVALS[1:]])
+    coarse = (
+        minutes.select("*", F.explode(tags).alias("_tag"))
+        .groupBy(F.col("_tag.interval").alias("interval"), *by,
+                 F.col("_tag.bucket").alias("_bucket"))
+        .agg(
+            F.min_by("open", "ts").alias("open"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.max_by("close", "ts").alias("close"),
+            F.sum("volume").alias("volume"),
+            F.sum("candles").alias("candles"),
+        )
+        .withColumnRenamed("_bucket", "ts")
+    )
+    fine = minutes.select(F.lit("1m").alias("interval"), *by, *BAR_COLUMNS[1:])
+    return fine.unionByName(coarse.select("interval", *by, *BAR_COLUMNS[1:]))
