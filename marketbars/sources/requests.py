@@ -43,33 +43,42 @@ def requests_once(requests: DataFrame, *routes: str) -> DataFrame:
     )
 
 
-def _is_object(body) -> F.Column:
-    """True when `body` parses as one JSON object."""
-    probe = F.from_json(body, "`_` string, `_corrupt` string",
-                        {"columnNameOfCorruptRecord": "_corrupt"})
-    return F.coalesce(probe.isNotNull() & probe["_corrupt"].isNull()
-                      & F.ltrim(body).startswith("{"), F.lit(False))
+CANDLE_STRUCT = "struct<" + ", ".join(f"`{f}`: string" for f in WIRE_FIELDS) + ">"
+
+
+def _single(body) -> F.Column:
+    """A one-element candle array when `body` is one JSON object, else NULL."""
+    c = F.from_json(body, WIRE_TEXT_SCHEMA + ", `_corrupt` string",
+                    {"columnNameOfCorruptRecord": "_corrupt"})
+    is_object = c.isNotNull() & c["_corrupt"].isNull() & F.ltrim(body).startswith("{")
+    fields = F.struct(*[c[f].alias(f) for f in WIRE_FIELDS])
+    return F.when(F.coalesce(is_object, F.lit(False)), F.array(fields))
 
 
 def candle_items(body, route) -> F.Column:
-    """The posted candles of a request as JSON texts, parsed in the JVM.
+    """The posted candles of a request as `array<struct<seven string fields>>`,
+    parsed in the JVM.
 
     `/ohlcv/batch` and `/predict` bodies give the elements of their list
     (NULL when the body holds no list under its key); single-candle routes
-    give the body itself when it is a JSON object. Numbers inside are
-    re-rendered by the JSON reader but keep their double value.
+    give the body itself when it is a JSON object. A list is parsed straight
+    into candle structs; only when that fails (an element that is not an
+    object spoils the whole list for the reader) is it read element by
+    element, so such elements give all-NULL fields and the rest still count.
+    Numbers are re-rendered by the JSON reader but keep their double value.
     """
-    lists = F.from_json(body, "`data` array<string>, `ohlcv_data` array<string>")
-    return (
-        F.when(route == BATCH, lists["data"])
-        .when(route == PREDICT, lists["ohlcv_data"])
-        .otherwise(F.when(_is_object(body), F.array(body)))
-    )
+    lists = F.from_json(body, f"`data` array<{CANDLE_STRUCT}>, `ohlcv_data` array<{CANDLE_STRUCT}>")
+    texts = F.from_json(body, "`data` array<string>, `ohlcv_data` array<string>")
 
+    def list_under(key: str) -> F.Column:
+        one_by_one = F.transform(texts[key], lambda item: F.from_json(item, CANDLE_STRUCT))
+        return F.coalesce(lists[key], one_by_one)
 
-def _fields_of(item) -> list[F.Column]:
-    c = F.from_json(item, WIRE_TEXT_SCHEMA)
-    return [c[f].alias(f) for f in WIRE_FIELDS]
+    return (
+        F.when(route == BATCH, list_under("data"))
+        .when(route == PREDICT, list_under("ohlcv_data"))
+        .otherwise(_single(body))
+    )
 
 
 def list_elements(requests: DataFrame, as_written: bool = False) -> DataFrame:
@@ -89,7 +98,7 @@ def list_elements(requests: DataFrame, as_written: bool = False) -> DataFrame:
         fields = [F.col(f"c.{f}").alias(f) for f in WIRE_FIELDS]
     else:
         items = candle_items(F.col("body"), F.col("route"))
-        fields = _fields_of(F.col("c"))
+        fields = [F.col(f"c.{f}").alias(f) for f in WIRE_FIELDS]
     return (
         requests.select("request_id", "route", items.alias("items"))
         .select("request_id", "route", F.size("items").alias("_n"),
@@ -103,6 +112,8 @@ def list_elements(requests: DataFrame, as_written: bool = False) -> DataFrame:
 def single_candles(requests: DataFrame) -> DataFrame:
     """One row per single-candle request: `idx` 0, the seven fields as text,
     and `json_object` telling whether the body is a JSON object."""
+    items = _single(F.col("body"))
     return requests.select(
         "request_id", "route", F.lit(0).alias("idx"),
-        _is_object(F.col("body")).alias("json_object"), *_fields_of(F.col("body")))
+        items.isNotNull().alias("json_object"),
+        *[items[0][f].alias(f) for f in WIRE_FIELDS])

@@ -141,3 +141,14 @@ def test_encoded_messages_round_trip(spark, uploads):
     first = msgs.first()
     assert bytes(first["value"]).decode().startswith('{"timestamp":"2025-06-01T10:00:00","symbol"')
     assert bytes(first["key"]).decode() == "QIRN/USDT"
+
+
+def test_list_elements_that_are_not_objects(spark, scratch):
+    # Made-up upload whose list mixes a number, a null and a candle.
+    body = '{"data": [5, null, %s]}' % json.dumps(candle())
+    folder = write_tables(spark, scratch, api_requests=[("r-mixed", "/ohlcv/batch", T0, body)])
+    summary = jobs.ingest_summary(spark, folder).first()
+    assert (summary["total_records"], summary["successful"], summary["failed"]) == (3, 1, 2)
+    assert [e["index"] for e in summary["errors"]] == [0, 1]
+    texts = jobs.explode_envelopes(spark, folder).orderBy("idx").collect()
+    assert [r["close"] for r in texts] == [None, None, "10"]
