@@ -73,8 +73,9 @@ def read_topic_stream(spark: SparkSession, source: str, *, kafka: dict | None =
 
     With `kafka` options (`kafka.bootstrap.servers`, `subscribe`, ...) this
     reads the broker; that needs the `spark-sql-kafka-0-10` package on the
-    classpath. Otherwise `source` is a folder of landed records in Parquet
-    with the same columns, read as new files arrive.
+    classpath, and `minPartitions` spreads a topic with few partitions
+    over more tasks. Otherwise `source` is a folder of landed records in
+    Parquet with the same columns, read as new files arrive.
     """
     if kafka is not None:
         reader = spark.readStream.format("kafka")
