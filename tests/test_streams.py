@@ -133,3 +133,20 @@ def test_topic_quarantine_and_file_stream(spark, odd_dir, topic_parts, scratch):
     got = sinks.read_batches(spark, os.path.join(out, jobs.CANDLES), streams.DECODED_SCHEMA)
     assert got.select("batch_id").distinct().count() == 3
     assert got.count() == good.count()
+
+
+def test_processing_time_trigger_runs_until_stopped(spark, odd_dir, topic_parts, scratch):
+    schema, parts, source = topic_parts
+    _files_of(spark, parts[0], source, 0)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    query = jobs.decode_stream(_stream(spark, schema, source), out, ck, once=False)
+    try:
+        query.processAllAvailable()
+        _files_of(spark, parts[1], source, 1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sinks.read_batches(spark, os.path.join(out, jobs.CANDLES), streams.DECODED_SCHEMA)
+    first_two = tables.read_table(spark, odd_dir, tables.CANDLE_MESSAGES).where(
+        F.pmod(F.col("offset"), F.lit(3)) < 2)
+    assert got.count() == topic_src.decode_messages(first_two).count()
