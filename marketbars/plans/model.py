@@ -205,3 +205,11 @@ def model_trading_signals(spark: SparkSession, data_dir: str,
         "file_name", "line_no", "symbol", "ts",
         F.col("close").alias("current_price"), F.col("prediction").alias("predicted_price"),
         change.alias("expected_change_pct"), trading_signal(change).alias("trading_signal"))
+
+
+def model_signal_counts(spark: SparkSession, data_dir: str,
+                        model_path: str | None = None) -> DataFrame:
+    """History rows per symbol and signal when the saved model is the
+    forecast (NULL signals are a group), beside the moving-average counts."""
+    return model_trading_signals(spark, data_dir, model_path).groupBy(
+        "symbol", "trading_signal").agg(F.count(F.lit(1)).alias("rows"))

@@ -163,3 +163,14 @@ def test_load_or_train_reuses_the_saved_model(trained, spark, small_dir):
     path, _ = trained
     info = model.load_or_train_model(spark, small_dir, path).first()
     assert info["trees"] == FEW_TREES.trees and info["model_path"] == path
+
+
+def test_model_signal_counts_add_up(trained, spark, small_dir):
+    path, _ = trained
+    rows = model.model_trading_signals(spark, small_dir, path).toPandas()
+    counts = {(r["symbol"], r["trading_signal"]): r["rows"]
+              for r in model.model_signal_counts(spark, small_dir, path).collect()}
+    direct = rows.groupby(["symbol", rows["trading_signal"].fillna("<null>")]).size()
+    assert sum(counts.values()) == len(rows)
+    for (symbol, signal), n in direct.items():
+        assert counts[(symbol, None if signal == "<null>" else signal)] == n
