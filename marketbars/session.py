@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -22,24 +21,23 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The folder for checkpoints, stream state and written tables.
 
-    It is the cluster's `spark.checkpoint.dir`. Only a local session without
-    one gets a fresh folder of its own, which is then registered as the
-    session's checkpoint directory.
+    It is the cluster's `spark.checkpoint.dir`. A local session without one
+    gets a fresh folder, registered with the Spark context, so that every
+    later call in the session returns the same folder.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="marketbars-")
-    sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    if not sc.getCheckpointDir():
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="marketbars-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one run of a job under the shared folder."""
-    return os.path.join(shared_dir(spark), job, run_id or uuid.uuid4().hex)
+    return f"{shared_dir(spark)}/{job}/{run_id or uuid.uuid4().hex}"
