@@ -42,7 +42,7 @@ class WordEncoder(dict):
     # A word: its space or line break, its letters, and the rest.
     WORD = re.compile(r"(\n?)( ?[^\W\d_]*)(.*)", re.DOTALL)
 
-    def __init__(self, path: str, remembered: int = 1_500_000):
+    def __init__(self, path: str, remembered: int = 1_000_000):
         self.library = Tokenizer.from_file(path)
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.model = self.library.model
