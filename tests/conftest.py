@@ -40,11 +40,6 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not (session.conf.get("spark.checkpoint.dir", None)
-            or session.sparkContext.getCheckpointDir()):
-        folder = tempfile.mkdtemp(prefix="marketbars-tests-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
 
 
