@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -73,9 +74,13 @@ class Languages:
         row = len(self.known)
         if row == len(self.scores):
             self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
-        words = LETTERS.findall(token)
-        self.scores[row] = np.sum([self.word_score(w) for w in words], axis=0) if words else 0.0
         self.known[token] = row
+        words = LETTERS.findall(token)
+        if words == [token]:
+            self.scores[row] = self.word_score(token)
+        else:  # the words in it are known under their own names
+            total = sum((self.scores[self.known[w] if w in self.known else self._row(w)] for w in words), np.zeros(1))
+            self.scores[row] = total
         return row
 
     def score(self, text: str) -> np.ndarray | None:
@@ -88,6 +93,12 @@ class Languages:
         return total if total.any() else None
 
 
+@functools.lru_cache(maxsize=1)
+def languages(shared: Broadcast) -> Languages:
+    """One model for all tasks of a worker, with the words it has met."""
+    return Languages(*shared.value)
+
+
 def expected_pieces(word: str, model: Languages, language: int) -> Iterator[tuple[str, float]]:
     """How often each piece is used in `word`, averaged over its segmentations."""
     word = f"▁{word}"
@@ -154,16 +165,16 @@ def identify(docs: DataFrame, model: Languages, text_col: str = "text") -> DataF
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        languages = Languages(*shared.value)
+        known = languages(shared)
         for texts in batches:
             rows = []
             for text in texts:
-                scores = languages.score(text) if text and languages.names else None
+                scores = known.score(text) if text and known.names else None
                 if scores is None:
                     rows.append((UNKNOWN, 0.0))
                 else:
                     best = int(scores.argmax())
-                    rows.append((languages.names[best], float(1 / np.exp(scores - scores[best]).sum())))
+                    rows.append((known.names[best], float(1 / np.exp(scores - scores[best]).sum())))
             yield pd.DataFrame(rows, columns=["lang_pred", "score"])
 
     found = docs.withColumn("_language", predict(F.col(text_col)))
