@@ -56,7 +56,9 @@ def _fields(element) -> dict | None:
     for f in WIRE_FIELDS:
         v = element.get(f)
         # Numbers come back as their raw text; strings are JSON strings.
-        out[f] = v if isinstance(v, str) or v is None else _token(v)
+        text = v if isinstance(v, str) or v is None else _token(v)
+        # A lone half of a surrogate pair is no character and cannot be sent on.
+        out[f] = text and text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
     return out
 
 

@@ -7,7 +7,6 @@ scoring reads history rows, prediction requests and single candles.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.ml import PipelineModel
@@ -20,7 +19,7 @@ from marketbars.operators import model as mdl
 from marketbars.operators.stats import statistic_columns
 from marketbars.plans import history, requests
 from marketbars.schemas import FEATURES
-from marketbars.session import shared_dir, use_utc
+from marketbars.session import folder_tag, shared_dir, use_utc
 from marketbars.sources import requests as rq
 
 MESSAGE = "Prediction based on {} OHLCV data points"
@@ -28,7 +27,7 @@ MESSAGE = "Prediction based on {} OHLCV data points"
 
 def default_model_path(spark: SparkSession, data_dir: str) -> str:
     """Where the model trained on `data_dir` is kept."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    tag = folder_tag(data_dir)
     return os.path.join(shared_dir(spark), "price_model", tag)
 
 

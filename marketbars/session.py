@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+import re
 import tempfile
 import uuid
 
@@ -41,3 +44,16 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one run of a job under the shared folder."""
     return f"{shared_dir(spark)}/{job}/{run_id or uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches the path or glob `pattern`, in whatever store it names."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return found is not None and len(found) > 0
+
+
+def folder_tag(folder: str) -> str:
+    """A short name for a data folder, the same from any working folder."""
+    location = folder if re.match(r"[a-z][a-z0-9+.-]*:", folder) else os.path.abspath(folder)
+    return hashlib.sha1(location.encode()).hexdigest()[:16]

@@ -8,6 +8,8 @@ volume` as text, bound by name. Reading CSV files directly goes through
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,6 @@ from marketbars.schemas import NUMBER_FIELDS
 FILE_SUFFIX = "_ohlcv.csv"
 HISTORY_COLUMNS = ["file_name", "line_no", "ts", "symbol", "open", "high", "low", "close",
                    "volume"]
-# Widest CSV line read from history files.
-MAX_CSV_COLUMNS = 16
 # Series order within a symbol: candle time, then file, then line.
 SERIES_ORDER = ["ts", "file_name", "line_no"]
 
@@ -57,13 +57,16 @@ def read_history_files(spark: SparkSession, path: str, sep: str = ",", quote: st
     a header gives no rows. `line_no` is an increasing row id within each
     file split, not the text line number.
     """
-    schema = ", ".join(f"_c{i} string" for i in range(MAX_CSV_COLUMNS))
+    # As many columns as the widest header line has separators for.
+    lines = spark.read.option("encoding", encoding).text(path).where(F.col("value").contains("timestamp"))
+    width = lines.agg(F.max(F.size(F.split("value", re.escape(sep))))).first()[0] or 1
+    schema = ", ".join(f"_c{i} string" for i in range(width))
     raw = (spark.read.schema(schema)
            .options(header=False, sep=sep, quote=quote, encoding=encoding)
            .csv(path)
            .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
                    F.monotonically_increasing_id().alias("line_no"),
-                   F.array(*[F.trim(F.col(f"_c{i}")) for i in range(MAX_CSV_COLUMNS)])
+                   F.array(*[F.trim(F.col(f"_c{i}")) for i in range(width)])
                    .alias("fields")))
     is_header = F.coalesce(F.array_contains("fields", "timestamp"), F.lit(False))
     headers = raw.where(is_header).groupBy("file_name").agg(F.first("fields").alias("header"))

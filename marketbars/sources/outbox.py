@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.functions.columns import iso_utc_text
+from marketbars.session import path_exists
 
 TOPIC = "ohlcv"
 OUTBOX_COLUMNS = ["request_id", "idx", "key", "value", "topic"]
@@ -42,7 +43,7 @@ def encode_candles(candles: DataFrame) -> DataFrame:
 
 
 def _read_outbox(spark: SparkSession, folder: str) -> DataFrame | None:
-    if not os.path.isdir(folder) and not folder.startswith(("hdfs:", "s3", "gs:", "abfs")):
+    if not path_exists(spark, folder):
         return None
     try:
         return spark.read.parquet(folder)

@@ -50,7 +50,7 @@ def _single(body) -> F.Column:
     """A one-element candle array when `body` is one JSON object, else NULL."""
     c = F.from_json(body, WIRE_TEXT_SCHEMA + ", `_corrupt` string",
                     {"columnNameOfCorruptRecord": "_corrupt"})
-    is_object = c.isNotNull() & c["_corrupt"].isNull() & F.ltrim(body).startswith("{")
+    is_object = c.isNotNull() & c["_corrupt"].isNull() & F.ltrim(body, F.lit(" \t\r\n")).startswith("{")
     fields = F.struct(*[c[f].alias(f) for f in WIRE_FIELDS])
     return F.when(F.coalesce(is_object, F.lit(False)), F.array(fields))
 

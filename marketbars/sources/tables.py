@@ -22,14 +22,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a landed table; Catalyst prunes its columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def spread_small(df: DataFrame) -> DataFrame:
-    """Spread an input read as fewer splits than the session has cores.
-
-    A small landed file (one Parquet row group) is one task, however heavy
-    its per-row parsing. Large inputs already have a split per block and
-    are left as they are, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -32,7 +32,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
                         F.is_valid_utf8(raw).alias("_utf8"))
         .select("partition", "offset", "broker_ts", "raw",
                 (F.col("j").isNotNull() & F.col("j._corrupt").isNull()
-                 & F.ltrim(F.col("raw")).startswith("{")
+                 & F.ltrim(F.col("raw"), F.lit(" \t\r\n")).startswith("{")
                  & F.col("_utf8")).alias("json_object"),
                 *[F.col(f"j.{f}").alias(f) for f in WIRE_FIELDS])
     )

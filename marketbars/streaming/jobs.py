@@ -23,7 +23,6 @@ from marketbars.sources import requests as rq
 from marketbars.sources import topic
 from marketbars.sources.outbox import TOPIC, encode_candles
 from marketbars.streaming import state
-from marketbars.sources.tables import spread_small
 from marketbars.streaming.sinks import run_available, write_batch
 
 TOPIC_ORDER = ("ts", "broker_ts", "partition", "offset")
@@ -40,7 +39,7 @@ def decode_stream(records: DataFrame, output: str, checkpoint: str, once: bool =
     """Decode topic records: accepted candles to `candles`, the rest with
     their raw value and reason to `quarantine`."""
     def handle(records_batch: DataFrame, batch_id: int) -> None:
-        batch = topic.typed_messages(spread_small(records_batch)).persist()
+        batch = topic.typed_messages(records_batch).persist()
         write_batch(batch.where("schema_ok").select(*topic.DECODED_COLUMNS),
                     _out(output, CANDLES), batch_id)
         write_batch(batch.where(~F.col("schema_ok")).select(
@@ -138,7 +137,7 @@ def ingest_stream(requests: DataFrame, output: str, checkpoint: str, once: bool
     with their reason to `quarantine`. Each request id is handled once.
     """
     def handle(requests_batch: DataFrame, batch_id: int) -> None:
-        batch = typed_ingest(spread_small(requests_batch)).persist()
+        batch = typed_ingest(requests_batch).persist()
         good = valid_ingest(batch)
         write_batch(good, _out(output, CANDLES), batch_id)
         write_batch(encode_candles(good).select("request_id", "idx", "key", "value",
@@ -149,7 +148,8 @@ def ingest_stream(requests: DataFrame, output: str, checkpoint: str, once: bool
             _out(output, QUARANTINE), batch_id)
         batch.unpersist()
 
-    return run_available(requests, handle, checkpoint, once=once)
+    # The ids seen so far are kept as state, so a retry in a later batch is dropped too.
+    return run_available(requests.dropDuplicates(["request_id"]), handle, checkpoint, once=once)
 
 
 def technical_features_stream(records: DataFrame, output: str, checkpoint: str,
@@ -180,7 +180,7 @@ def signals_stream(records: DataFrame, model: PipelineModel, output: str, checkp
     from marketbars.plans.model import score_snapshots
 
     def handle(records_batch: DataFrame, batch_id: int) -> None:
-        batch = topic.valid_candles(spread_small(records_batch))
+        batch = topic.valid_candles(records_batch)
         row = F.struct(*[F.col(c) for c in ["symbol", "open", "high", "low", "close",
                                             "volume"]])
         order = F.struct(*[F.col(c) for c in TOPIC_ORDER])
