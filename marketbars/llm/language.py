@@ -79,8 +79,8 @@ class Languages:
         if words == [token]:
             self.scores[row] = self.word_score(token)
         else:  # the words in it are known under their own names
-            total = sum((self.scores[self.known[w] if w in self.known else self._row(w)] for w in words), np.zeros(1))
-            self.scores[row] = total
+            rows = [self.known[w] if w in self.known else self._row(w) for w in words]
+            self.scores[row] = self.scores[rows].sum(axis=0) if rows else 0.0
         return row
 
     def score(self, text: str) -> np.ndarray | None:

@@ -142,11 +142,11 @@ def test_languages_are_told_apart_and_texts_without_letters_are_not(spark):
     langs = [rng.choice(["en", "de"]) for _ in range(80)]
     texts = [" ".join(rng.choices(words[x], k=12)) for x in langs]
     model = fit(table(spark, texts + [None, "lost"], lang=langs + ["en", None]), piece_file())
-    odd = [None, "", "12 34 !?", "w" * 20_000]
+    odd = [None, "", "12 34 !?", "w" * 20_000, sentence(rng, 4000).replace(" ", ", ")]
     found = by_id(identify(table(spark, texts + odd), model))
     assert [found[i].lang_pred for i in range(80)] == langs
     assert [found[80 + i].lang_pred for i in range(3)] == ["und"] * 3 and found[80].score == 0
-    assert found[83].lang_pred in ("de", "en") and all(0 <= r.score <= 1 for r in found.values())
+    assert len(found) == 85 and found[83].lang_pred in ("de", "en") and all(0 <= r.score <= 1 for r in found.values())
     assert by_id(identify(table(spark, ["some text"]), fit(table(spark, []), piece_file())))[0].lang_pred == "und"
 
 
