@@ -60,8 +60,10 @@ def publish_once(spark: SparkSession, handled: DataFrame, messages: DataFrame,
     `handled` lists every request id of this run (valid or not);
     `messages` has `request_id`, `idx`, `key` and `value`; `rejects`, if
     given, goes to the quarantine table beside the outbox. Each new request
-    also gets a marker row, which is what later runs check. Returns the
-    number of requests newly handled.
+    also gets a marker row, which is what later runs check. A run that fails
+    after its rejects are stored leaves no marker; the next run then stores
+    only rejects of requests that the quarantine lacks. Returns the number
+    of requests newly handled.
     """
     box = os.path.join(folder, "messages")
     done = _read_outbox(spark, box)
@@ -71,8 +73,12 @@ def publish_once(spark: SparkSession, handled: DataFrame, messages: DataFrame,
     new_ids = new_ids.persist()
     try:
         if rejects is not None:
-            rejects.join(new_ids, "request_id", "left_semi").write.mode("append").parquet(
-                os.path.join(folder, "quarantine"))
+            quarantine = os.path.join(folder, "quarantine")
+            stored = _read_outbox(spark, quarantine)
+            rejects = rejects.join(new_ids, "request_id", "left_semi")
+            if stored is not None:
+                rejects = rejects.join(stored.select("request_id"), "request_id", "left_anti")
+            rejects.write.mode("append").parquet(quarantine)
         rows = messages.join(new_ids, "request_id", "left_semi").select(
             "request_id", F.col("idx").cast("int").alias("idx"), "key", "value",
             F.lit(TOPIC).alias("topic"))

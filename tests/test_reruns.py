@@ -9,6 +9,9 @@ import datetime as dt
 import json
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from marketbars.operators.history import merge_into_table, read_history_table
 from marketbars.session import folder_tag
 from marketbars.sources.history import read_history_files
@@ -49,6 +52,16 @@ def test_a_rerun_publishes_nothing_again_into_a_folder_given_as_uri(spark, scrat
     assert folder_tag("s3://bucket/a") != folder_tag("s3://bucket/b")
 
 
+def test_rejects_are_stored_once_when_the_first_run_fails_to_publish(spark, scratch):
+    rows = spark.createDataFrame([("r1", 0, b"A", b"{}")], "request_id string, idx int, key binary, value binary")
+    rejects = spark.createDataFrame([("r1", 1, "A", "made up")], "request_id string, index long, symbol string, error string")
+    failing = rows.withColumn("value", F.raise_error(F.lit("made up for the test")).cast("binary"))
+    with pytest.raises(Exception, match="made up for the test"):
+        publish_once(spark, rows.select("request_id"), failing, f"{scratch}/outbox", rejects)
+    assert publish_once(spark, rows.select("request_id"), rows, f"{scratch}/outbox", rejects) == 1
+    assert spark.read.parquet(f"{scratch}/outbox/quarantine").count() == 1
+
+
 def test_a_retry_in_a_later_batch_is_ingested_once(spark, scratch):
     body = json.dumps({"timestamp": "2025-06-01T00:00:00", "symbol": "A/USDT", "open": 1, "high": 2, "low": 1,
                        "close": 1, "volume": 5})
