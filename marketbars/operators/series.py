@@ -42,7 +42,8 @@ def _chunk_of(time_col: str, chunk_seconds: int) -> Column:
 
 
 def chunk_counts(df: DataFrame, by: Sequence[str], time_col: str, chunk_seconds: int) -> DataFrame:
-    """Rows per `(by, _chunk)`, with `_start`: rows of the series before the chunk."""
+    """Rows per `(by, _chunk)`, with `_start`, the rows of the series before
+    the chunk, and `_rows`, all rows of the series."""
     w = Window.partitionBy(*by).orderBy("_chunk")
     return (
         df.select(*by, _chunk_of(time_col, chunk_seconds).alias("_chunk"))
@@ -50,6 +51,34 @@ def chunk_counts(df: DataFrame, by: Sequence[str], time_col: str, chunk_seconds:
         .agg(F.count(F.lit(1)).alias("_n"))
         .withColumn("_start", F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)))
         .fillna(0, subset=["_start"])
+        .withColumn("_rows", F.sum("_n").over(Window.partitionBy(*by)))
+    )
+
+
+def _rows_behind(base: DataFrame, counts: DataFrame, by: list[str], order: list[str],
+                 lookback: int) -> DataFrame:
+    """Copies of the `lookback` rows before each chunk, under that chunk's number."""
+    key = by + ["_chunk"]
+    before = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(-lookback, -1)
+    earlier = F.collect_list(
+        F.struct(F.col("_chunk").alias("k"), (F.col("_start") + F.col("_n")).alias("end"))
+    ).over(before)
+    sources = (
+        counts.withColumn("_earlier", earlier)
+        .select(*by, F.col("_chunk").alias("_target"), F.col("_start").alias("_tstart"),
+                F.explode("_earlier").alias("e"))
+        .select(*by, "_target", F.col("e.k").alias("_chunk"),
+                (F.col("_tstart") - F.col("e.end")).alias("_between"))
+        .where(F.col("_between") < lookback)
+    )
+    newest_first = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in order])
+    tails = base.withColumn("_d", F.row_number().over(newest_first)).where(F.col("_d") <= lookback)
+    return (
+        tails.join(sources, on=key)
+        .where(F.col("_d") - 1 + F.col("_between") < lookback)
+        .drop("_chunk", "_d", "_between")
+        .withColumnRenamed("_target", "_chunk")
+        .withColumn("_core", F.lit(False))
     )
 
 
@@ -88,28 +117,10 @@ def series_window(
     counts = chunk_counts(df, by, time_col, chunk_seconds)
     wc = Window.partitionBy(*by).orderBy("_chunk")
 
-    # Earlier chunks that hold part of the `lookback` rows before each chunk.
-    earlier = F.collect_list(
-        F.struct(F.col("_chunk").alias("k"), (F.col("_start") + F.col("_n")).alias("end"))
-    ).over(wc.rowsBetween(-lookback, -1))
-    sources = (
-        counts.withColumn("_earlier", earlier)
-        .select(*by, F.col("_chunk").alias("_target"), F.col("_start").alias("_tstart"),
-                F.explode("_earlier").alias("e"))
-        .select(*by, "_target", F.col("e.k").alias("_chunk"),
-                (F.col("_tstart") - F.col("e.end")).alias("_between"))
-        .where(F.col("_between") < lookback)
-    )
-    newest_first = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in order])
-    tails = base.withColumn("_d", F.row_number().over(newest_first)).where(F.col("_d") <= lookback)
-    behind = (
-        tails.join(sources, on=key)
-        .where(F.col("_d") - 1 + F.col("_between") < lookback)
-        .drop("_chunk", "_d", "_between")
-        .withColumnRenamed("_target", "_chunk")
-    )
-    parts = [base.withColumn("_core", F.lit(True)), behind.withColumn("_core", F.lit(False))]
+    parts = [base.withColumn("_core", F.lit(True))]
 
+    if lookback:
+        parts.append(_rows_behind(base, counts, by, order, lookback))
     if lookahead:
         following = (
             counts.withColumn("_next", F.lead("_chunk").over(wc))
@@ -137,12 +148,11 @@ def series_window(
             w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     out = unioned.select("*", *[c.alias(n) for n, c in extra.items()]).where(F.col("_core"))
     if with_position:
-        totals = counts.groupBy(*by).agg(F.sum("_n").alias("series_rows"))
         out = (
-            out.join(counts.select(*key, "_start"), on=key)
+            out.join(counts.select(*key, "_start", "_rows"), on=key)
             .withColumn("series_pos", F.col("_start") + F.col("_rank"))
-            .join(totals, on=by)
-            .drop("_start", "_rank")
+            .withColumn("series_rows", F.col("_rows"))
+            .drop("_start", "_rank", "_rows")
         )
     return out.drop("_chunk", "_core")
 

@@ -25,53 +25,63 @@ def read_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_features(spark: SparkSession, data_dir: str,
                      chunk_seconds: int | None = series.DEFAULT_CHUNK_SECONDS,
-                     with_position: bool = False) -> DataFrame:
+                     with_position: bool = False, lookback: int = series.LOOKBACK,
+                     label: bool = True) -> DataFrame:
     """Typed history with the ten indicators and the next close as `label`
     (NULL on each symbol's last row). Series run per symbol in
-    `(ts, file_name, line_no)` order; gaps are not filled."""
+    `(ts, file_name, line_no)` order; gaps are not filled.
+
+    Callers that use only some columns name the rows back that these need,
+    and leave out the label: fewer rows are then copied between chunks.
+    Indicators that look further back are wrong in that case.
+    """
     return series.series_window(
         read_history_csv(spark, data_dir), ["symbol"], hs.SERIES_ORDER, "ts",
-        series.indicators_and_label, chunk_seconds=chunk_seconds, with_position=with_position)
+        series.indicators_and_label if label else series.indicator_columns, lookback=lookback,
+        lookahead=int(label), chunk_seconds=chunk_seconds, with_position=with_position)
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, the change of close from the previous row, in price and percent."""
-    return history_features(spark, data_dir).select(*KEY, "price_change", "price_change_pct")
+    return history_features(spark, data_dir, lookback=1, label=False).select(
+        *KEY, "price_change", "price_change_pct")
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, the 5-, 10- and 20-row moving averages of close."""
-    return history_features(spark, data_dir).select(*KEY, "ma_5", "ma_10", "ma_20")
+    return history_features(spark, data_dir, label=False).select(*KEY, "ma_5", "ma_10", "ma_20")
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, the sample standard deviation of the last five closes."""
-    return history_features(spark, data_dir).select(*KEY, "volatility")
+    return history_features(spark, data_dir, lookback=4, label=False).select(*KEY, "volatility")
 
 
 def volume_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, the 5-row mean volume and the percent change of volume."""
-    return history_features(spark, data_dir).select(*KEY, "volume_ma", "volume_change")
+    return history_features(spark, data_dir, lookback=4, label=False).select(
+        *KEY, "volume_ma", "volume_change")
 
 
 def technical_features(spark: SparkSession, data_dir: str,
                        chunk_seconds: int | None = series.DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Each history candle with the ten indicators: the model's feature table."""
-    return history_features(spark, data_dir, chunk_seconds).select(
+    return history_features(spark, data_dir, chunk_seconds, label=False).select(
         *KEY, "open", "high", "low", "close", "volume", *INDICATORS)
 
 
 def next_close_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """History rows with the next row's close as label; each symbol's last row is dropped."""
-    return history_features(spark, data_dir).where(F.col("label").isNotNull()).select(
-        *KEY, "close", "label")
+    return history_features(spark, data_dir, lookback=0).where(
+        F.col("label").isNotNull()).select(*KEY, "close", "label")
 
 
 def labelled_rows(spark: SparkSession, data_dir: str, fraction: float = TRAIN_FRACTION,
-                  chunk_seconds: int | None = series.DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                  chunk_seconds: int | None = series.DEFAULT_CHUNK_SECONDS,
+                  lookback: int = series.LOOKBACK) -> DataFrame:
     """Feature rows with a label and `split`: of a symbol's m labelled rows,
     the first floor(m * fraction) are `train`, the rest `test`."""
-    feats = history_features(spark, data_dir, chunk_seconds, with_position=True)
+    feats = history_features(spark, data_dir, chunk_seconds, with_position=True, lookback=lookback)
     labelled = F.col("series_rows") - 1
     split = F.when(F.col("series_pos") <= F.floor(labelled * F.lit(fraction)), F.lit("train")) \
         .otherwise(F.lit("test"))
@@ -81,8 +91,8 @@ def labelled_rows(spark: SparkSession, data_dir: str, fraction: float = TRAIN_FR
 def chronological_split(spark: SparkSession, data_dir: str,
                         fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Each symbol's labelled rows split into an earlier train and a later test part."""
-    return labelled_rows(spark, data_dir, fraction).select("file_name", "line_no", "symbol",
-                                                           "split")
+    return labelled_rows(spark, data_dir, fraction, lookback=0).select(
+        "file_name", "line_no", "symbol", "split")
 
 
 def fit_metrics(df: DataFrame, by: list[str], prediction: str = "prediction",
@@ -99,13 +109,14 @@ def fit_metrics(df: DataFrame, by: list[str], prediction: str = "prediction",
 
 def baseline_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the 5-row moving average forecasts the next close, per symbol and split."""
-    return fit_metrics(labelled_rows(spark, data_dir), ["symbol", "split"], prediction="ma_5")
+    return fit_metrics(labelled_rows(spark, data_dir, lookback=4), ["symbol", "split"],
+                       prediction="ma_5")
 
 
 def trading_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected change and signal of each history row, with the 5-row mean as forecast."""
     change = expected_change_pct("close", "ma_5")
-    return history_features(spark, data_dir).select(
+    return history_features(spark, data_dir, lookback=4, label=False).select(
         "file_name", "line_no", "symbol",
         F.col("close").alias("current_price"), F.col("ma_5").alias("predicted_price"),
         change.alias("expected_change_pct"), trading_signal(change).alias("trading_signal"))
