@@ -69,14 +69,15 @@ def load_or_train(spark: SparkSession, data_dir: str, model_path: str | None = N
 
 def load_or_train_model(spark: SparkSession, data_dir: str,
                         model_path: str | None = None) -> DataFrame:
-    """Reuse or train the model, and report what it is: its path, number of
-    trees and feature order."""
+    """Reuse or train the model, and report what it is and how well it fits
+    the history now: its path, number of trees and feature order, with rows,
+    R^2 and MAE for the train and test splits."""
     path = model_path or default_model_path(spark, data_dir)
     model = load_or_train(spark, data_dir, path)
     trees = model.stages[-1].getNumTrees
-    return spark.createDataFrame(
-        [(path, int(trees), FEATURES)],
-        "model_path string, trees int, features array<string>")
+    fit = history.fit_metrics(mdl.predict(model, history.labelled_rows(spark, data_dir)), ["split"])
+    return fit.select(F.lit(path).alias("model_path"), F.lit(int(trees)).alias("trees"),
+                      F.array(*map(F.lit, FEATURES)).alias("features"), *fit.columns)
 
 
 def saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> PipelineModel:
@@ -113,10 +114,12 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_next_close(spark: SparkSession, data_dir: str,
                        model_path: str | None = None) -> DataFrame:
     """Every history row scored with the saved model on its history features."""
+    return _scored_history(spark, data_dir, model_path).select(*history.KEY, "prediction")
+
+
+def _scored_history(spark: SparkSession, data_dir: str, model_path: str | None) -> DataFrame:
     model = _model(spark, data_dir, model_path)
-    feats = history.history_features(spark, data_dir)
-    return mdl.predict(model, feats).select("file_name", "line_no", "symbol", "ts",
-                                            "prediction")
+    return mdl.predict(model, history.history_features(spark, data_dir, label=False))
 
 
 def score_snapshots(model: PipelineModel, candles: DataFrame, keep: list[str]) -> DataFrame:
@@ -197,11 +200,9 @@ def model_trading_signals(spark: SparkSession, data_dir: str,
                           model_path: str | None = None) -> DataFrame:
     """Every history row with the saved model's forecast of the next close,
     the expected change and the five-level signal."""
-    preds = predict_next_close(spark, data_dir, model_path)
-    closes = history.read_history_csv(spark, data_dir).select("file_name", "line_no", "close")
     change = expected_change_pct("close", "prediction")
-    return preds.join(closes, ["file_name", "line_no"]).select(
-        "file_name", "line_no", "symbol", "ts",
+    return _scored_history(spark, data_dir, model_path).select(
+        *history.KEY,
         F.col("close").alias("current_price"), F.col("prediction").alias("predicted_price"),
         change.alias("expected_change_pct"), trading_signal(change).alias("trading_signal"))
 
