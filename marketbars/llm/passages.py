@@ -29,13 +29,17 @@ def fold(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def grams(codes: np.ndarray, q: int) -> np.ndarray:
-    """A 64-bit hash of each run of `q` characters."""
-    count = max(0, len(codes) - q + 1)
-    found = np.zeros(count, np.uint64)
+    """A 64-bit hash of each run of `q` characters, joined from the hashes of shorter runs."""
+    if len(codes) < q:
+        return np.zeros(0, np.uint64)
     wide = codes.astype(np.uint64)
-    for k in range(q):
-        found *= np.uint64(0x100000001B3)
-        found += wide[k:k + count]
+    found, size = wide, 1
+    for bit in f"{q:b}"[1:]:
+        found = found[:-size] * np.uint64(pow(0x100000001B3, size, 1 << 64)) + found[size:]
+        size *= 2
+        if bit == "1":
+            found = found[:-1] * np.uint64(0x100000001B3) + wide[size:]
+            size += 1
     return mix(found)
 
 
