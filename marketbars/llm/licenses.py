@@ -46,15 +46,20 @@ def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
 
 class Notices:
     def __init__(self, notices: list[tuple[str, str]], q: int, window: int, coverage: float):
-        self.notices = [(name, fold(text)[0]) for name, text in notices]
+        folded = [(name, fold(text)[0]) for name, text in notices]
+        self.notices = [(name, codes) for name, codes in folded if len(codes) >= q]
         self.q, self.coverage = q, coverage
-        hashes = [grams(codes, q) for _, codes in self.notices]
-        places = [winnow(h, window) for h in hashes]
-        self.index = GramIndex([h[p] for h, p in zip(hashes, places)], places)
+        self.grams = [grams(codes, q) for _, codes in self.notices]
+        edits = [max(e for e in range(len(c) + 1) if 1 - e / len(c) >= coverage) for _, c in self.notices]
+        # An edit spoils at most q of a notice's q-grams, so a match still has this many of them.
+        self.needed = [len(h) - q * e for h, e in zip(self.grams, edits)]
+        places = [winnow(h, window) for h in self.grams]
+        self.index = GramIndex([h[p] for h, p in zip(self.grams, places)], places)
 
     def find(self, text: str) -> list[dict]:
         codes, places = fold(text)
-        owner, inside, at = self.index.hits(grams(codes, self.q))
+        hashes = grams(codes, self.q)
+        owner, inside, at = self.index.hits(hashes)
         found = []
         slack = {k: int(len(self.notices[k][1]) * (1 - self.coverage)) + 1 for k in set(owner.tolist())}
         tried: dict[int, int] = {}
@@ -63,6 +68,9 @@ class Notices:
                 continue  # the alignment around the last place covered this one
             tried[k] = diagonal
             name, pattern = self.notices[k]
+            near = hashes[max(0, diagonal - 2 * slack[k]):diagonal + len(pattern) + 2 * slack[k] + 1]
+            if np.isin(self.grams[k], near).sum() < self.needed[k]:
+                continue
             edits, start, end = locate(pattern, codes, diagonal, 2 * slack[k])
             covered = 1 - edits / len(pattern)
             if covered >= self.coverage:
@@ -82,7 +90,7 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, id_c
     `coverage` is the share of the notice that the span has, in order; case
     and punctuation do not count. Where several notices match at one place,
     the best covered, then the longest one counts. Null and empty texts
-    have none. Rows that repeat a document are reported for each.
+    have none, and notices of fewer than `q` characters are never found. Rows that repeat a document are reported for each.
     """
     @F.pandas_udf("array<struct<license:string,coverage:double,start:long,end:long>>")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
