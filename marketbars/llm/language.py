@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.llm.tables import read_table, written
@@ -117,17 +117,16 @@ def fit(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col:
         lang_col: str = "lang", per_language: int = 300, rounds: int = 2, smoothing: float = 0.05) -> Languages:
     """Learn piece probabilities by expectation maximisation on labelled texts.
 
-    At most `per_language` texts of each language are used, chosen by a hash
-    of their ids. Rows without text or language are left out. Without any
-    labelled text, the model has no language.
+    About `per_language` texts of each language are used, chosen by a hash
+    of their ids, or all if there are fewer. Rows without text or language
+    are left out. Without any labelled text, the model has no language.
     """
     labelled = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    # per_language ids for each language: small enough for every executor.
-    chosen = labelled.select("id", "lang").withColumn("nth", F.row_number().over(order)).where(
-        F.col("nth") <= per_language).select("id").distinct()
-    sample = written(labelled.join(F.broadcast(chosen), "id", "left_semi").select("lang", "text"), "language-sample")
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("texts"))  # one row for each language
+    # Hashes of ids lie evenly between -1 and 1 when scaled; this share of them gives `per_language` texts.
+    chosen = F.xxhash64("id") / 2.0 ** 63 < 2 * per_language / F.col("texts") - 1
+    sample = written(labelled.join(F.broadcast(sizes), "lang").where(chosen).select("lang", "text"), "language-sample")
     names = sorted(r["lang"] for r in sample.select("lang").distinct().collect())
     pieces = vocabulary(vocabulary_path)
     model = Languages(names, {p: (1 / len(pieces),) * len(names) for p in pieces})
