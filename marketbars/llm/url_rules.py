@@ -67,16 +67,16 @@ def judge(urls: DataFrame, rules: DataFrame, default: str = "allow", id_col: str
     host and all subdomains if the url's path starts with its path; the
     longest rule wins, and among repeated ones the smallest verdict. Urls
     that are null or have no `://` have an empty host and path and get
-    `default`. Ranges are cut at a sample of keys, which decides only how
-    evenly work is spread; a key that fills several ranges is dealt among
-    them. Each rule goes to the ranges that its interval meets.
+    `default`. Ranges are cut at a sample of about `range_sample` keys,
+    which decides only how evenly work is spread; a key that fills several
+    ranges is dealt among them. Each rule goes to the ranges that its interval meets.
     """
     parts = urls.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"),
                         url_path(F.col(url_col)).alias("path"))
     keyed = parts.withColumn("key", F.concat(host_key(F.col("host")), F.col("path")))
     ranges = ranges or int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = sorted(r["key"] for r in keyed.select("key", F.xxhash64("id", "key").alias("h"))
-                    .orderBy("h").limit(range_sample).collect())
+    share = min(1.0, range_sample / max(1, urls.count()))
+    sample = sorted(r["key"] for r in keyed.select("key").sample(share, seed=0).collect())
     edges = [sample[len(sample) * i // ranges] for i in range(1, ranges)] if sample else []
 
     @F.pandas_udf("int")
