@@ -24,6 +24,9 @@ from marketbars.schemas import WIRE_FIELDS
 # package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Options under which Spark reads the same JSON as the helper here: quotes are double.
+STRICT = {"allowSingleQuotes": "false"}
+
 CANDLE_TEXT = T.StructType([T.StructField(f, T.StringType()) for f in WIRE_FIELDS])
 
 
@@ -78,6 +81,13 @@ def _list_fields(body: pd.Series, key: pd.Series) -> pd.Series:
     return pd.Series([one(b, k) for b, k in zip(body, key)], dtype=object)
 
 
+def is_object(text: Column) -> Column:
+    """Whether `text` starts and ends with the braces of an object. Spark's
+    JSON reader checks what lies between, but ignores text after it."""
+    trimmed = F.btrim(text, F.lit(" \t\r\n"))
+    return trimmed.startswith("{") & trimmed.endswith("}")
+
+
 def candle_list(body: Column, key: str | Column) -> Column:
     """`array<struct<seven string fields>>` of the list under `key`.
 

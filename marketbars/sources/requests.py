@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions.jsonfields import candle_list
+from marketbars.functions.jsonfields import STRICT, candle_list, is_object
 from marketbars.schemas import WIRE_FIELDS
 
 # Every wire field is read as text; typing happens in `type_candles`.
@@ -32,8 +32,7 @@ def requests_once(requests: DataFrame, *routes: str) -> DataFrame:
     """Requests on `routes`, one row per request id.
 
     Copies of a request (retries and double landings) carry the same body,
-    so any one of them stands for it; the hash aggregate keeps the first
-    per task before the shuffle, and the result stays hash-partitioned by
+    so any one of them stands for it. The result stays hash-partitioned by
     `request_id` for the per-request aggregates that follow.
     """
     return (
@@ -49,10 +48,10 @@ CANDLE_STRUCT = "struct<" + ", ".join(f"`{f}`: string" for f in WIRE_FIELDS) + "
 def _single(body) -> F.Column:
     """A one-element candle array when `body` is one JSON object, else NULL."""
     c = F.from_json(body, WIRE_TEXT_SCHEMA + ", `_corrupt` string",
-                    {"columnNameOfCorruptRecord": "_corrupt"})
-    is_object = c.isNotNull() & c["_corrupt"].isNull() & F.ltrim(body, F.lit(" \t\r\n")).startswith("{")
+                    {"columnNameOfCorruptRecord": "_corrupt", **STRICT})
+    readable = c.isNotNull() & c["_corrupt"].isNull() & is_object(body)
     fields = F.struct(*[c[f].alias(f) for f in WIRE_FIELDS])
-    return F.when(F.coalesce(is_object, F.lit(False)), F.array(fields))
+    return F.when(F.coalesce(readable, F.lit(False)), F.array(fields))
 
 
 def candle_items(body, route) -> F.Column:
@@ -67,12 +66,12 @@ def candle_items(body, route) -> F.Column:
     element, so such elements give all-NULL fields and the rest still count.
     Numbers are re-rendered by the JSON reader but keep their double value.
     """
-    lists = F.from_json(body, f"`data` array<{CANDLE_STRUCT}>, `ohlcv_data` array<{CANDLE_STRUCT}>")
-    texts = F.from_json(body, "`data` array<string>, `ohlcv_data` array<string>")
+    lists = F.from_json(body, f"`data` array<{CANDLE_STRUCT}>, `ohlcv_data` array<{CANDLE_STRUCT}>", STRICT)
+    texts = F.from_json(body, "`data` array<string>, `ohlcv_data` array<string>", STRICT)
 
     def list_under(key: str) -> F.Column:
         one_by_one = F.transform(texts[key], lambda item: F.from_json(item, CANDLE_STRUCT))
-        return F.coalesce(lists[key], one_by_one)
+        return F.when(is_object(body), F.coalesce(lists[key], one_by_one))
 
     return (
         F.when(route == BATCH, list_under("data"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketbars.functions.jsonfields import STRICT, is_object
 from marketbars.operators.validation import filter_valid, type_candles, where_parsed
 from marketbars.schemas import WIRE_FIELDS
 
@@ -25,14 +26,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """Records -> wire fields as text plus `json_object` (the value parsed
     as a JSON object) and `raw` (the value as UTF-8 text)."""
     raw = F.col("value").cast("string")
-    parsed = F.from_json(raw, WIRE_TEXT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    parsed = F.from_json(raw, WIRE_TEXT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", **STRICT})
     return (
         messages.select("partition", "offset", F.col("timestamp").alias("broker_ts"),
                         raw.alias("raw"), parsed.alias("j"),
                         F.is_valid_utf8(raw).alias("_utf8"))
         .select("partition", "offset", "broker_ts", "raw",
                 (F.col("j").isNotNull() & F.col("j._corrupt").isNull()
-                 & F.ltrim(F.col("raw"), F.lit(" \t\r\n")).startswith("{")
+                 & is_object(F.col("raw"))
                  & F.col("_utf8")).alias("json_object"),
                 *[F.col(f"j.{f}").alias(f) for f in WIRE_FIELDS])
     )
