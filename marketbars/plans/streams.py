@@ -13,13 +13,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.operators import bars as bar_ops
 from marketbars.plans import klines, model, topic
-from marketbars.schemas import STAT_FIELDS
+from marketbars.schemas import INDICATORS
 from marketbars.session import run_dir, use_utc
 from marketbars.sources import tables
 from marketbars.sources import topic as topic_src
-from marketbars.streaming import jobs, sinks, state
+from marketbars.streaming import jobs, sinks
 
 DECODED_SCHEMA = ("partition int, offset bigint, ts timestamp, symbol string, open double, "
                   "high double, low double, close double, volume double, broker_ts timestamp")
@@ -30,7 +29,7 @@ BAR_SCHEMA = ("symbol string, ts timestamp, open double, high double, low double
 STATS_SCHEMA = ("symbol string, window_start timestamp, num_messages bigint, avg_close double, "
                 "avg_volume double, price_range double, total_volume double, last_close double")
 FEATURES_SCHEMA = ("partition int, offset bigint, symbol string, ts timestamp, "
-                   + ", ".join(f"{n} double" for n in state.INDICATOR_NAMES))
+                   + ", ".join(f"{n} double" for n in INDICATORS))
 LATEST_SCHEMA = ("symbol string, ts timestamp, current_price double, predicted_price double, "
                  "expected_change_pct double, trading_signal string")
 
@@ -58,8 +57,7 @@ def hourly_bars_from_stream(spark: SparkSession, data_dir: str,
     """Hourly bars per symbol maintained from the candle topic stream."""
     out, ck = _folders(spark, "hourly_bars_from_stream", run)
     jobs.hourly_bars_stream(_topic_stream(spark, data_dir), out, ck)
-    log = sinks.read_batches(spark, os.path.join(out, jobs.BARS), BAR_SCHEMA)
-    return sinks.latest_per_key(log, ["symbol", "ts"], bar_ops.BAR_COLUMNS)
+    return sinks.current_rows(spark, os.path.join(out, jobs.BARS), BAR_SCHEMA, jobs.BAR_KEY)
 
 
 def stream_window_statistics(spark: SparkSession, data_dir: str, size: str = "1 hour",
@@ -67,9 +65,7 @@ def stream_window_statistics(spark: SparkSession, data_dir: str, size: str = "1
     """Statistics and last close per symbol over tumbling event-time windows."""
     out, ck = _folders(spark, "stream_window_statistics", run)
     jobs.window_statistics_stream(_topic_stream(spark, data_dir), out, ck, size, watermark)
-    log = sinks.read_batches(spark, os.path.join(out, jobs.STATS), STATS_SCHEMA)
-    return sinks.latest_per_key(log, ["symbol", "window_start"],
-                                ["symbol", "window_start", *STAT_FIELDS, "last_close"])
+    return sinks.current_rows(spark, os.path.join(out, jobs.STATS), STATS_SCHEMA, jobs.STATS_KEY)
 
 
 def stream_latest_signals(spark: SparkSession, data_dir: str, model_path: str | None = None,
@@ -78,10 +74,7 @@ def stream_latest_signals(spark: SparkSession, data_dir: str, model_path: str |
     fitted = model.load_or_train(spark, data_dir, model_path)
     out, ck = _folders(spark, "stream_latest_signals", run)
     jobs.latest_signals_stream(_topic_stream(spark, data_dir), fitted, out, ck)
-    log = sinks.read_batches(spark, os.path.join(out, jobs.LATEST), LATEST_SCHEMA)
-    return sinks.latest_per_key(log, ["symbol"], ["symbol", "ts", "current_price",
-                                                  "predicted_price", "expected_change_pct",
-                                                  "trading_signal"])
+    return sinks.current_rows(spark, os.path.join(out, jobs.LATEST), LATEST_SCHEMA, jobs.LATEST_KEY)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:

@@ -46,11 +46,16 @@ def run_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{shared_dir(spark)}/{job}/{run_id or uuid.uuid4().hex}"
 
 
-def path_exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether anything matches the path or glob `pattern`, in whatever store it names."""
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of files and folders that match a path or glob, in whatever store it names."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return found is not None and len(found) > 0
+    return [status.getPath().getName() for status in found or []]
+
+
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches the path or glob `pattern`."""
+    return bool(names_matching(spark, pattern))
 
 
 def folder_tag(folder: str) -> str:

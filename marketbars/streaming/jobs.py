@@ -11,24 +11,32 @@ from __future__ import annotations
 import os
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.columns import round_half_up
 from marketbars.operators import bars as bar_ops
+from marketbars.operators import series
 from marketbars.operators.stats import statistic_columns
 from marketbars.operators.validation import candle_error, type_candles, where_parsed
-from marketbars.schemas import STAT_FIELDS, WIRE_FIELDS
+from marketbars.schemas import INDICATORS, STAT_FIELDS, WIRE_FIELDS
 from marketbars.sources import requests as rq
 from marketbars.sources import topic
 from marketbars.sources.outbox import TOPIC, encode_candles
-from marketbars.streaming import state
-from marketbars.streaming.sinks import run_available, write_batch
+from marketbars.streaming.sinks import read_batches, run_available, write_batch, write_changes
 
 TOPIC_ORDER = ("ts", "broker_ts", "partition", "offset")
 
-CANDLES, QUARANTINE, BARS, STATS, LATEST, FEATURES, RESULTS, OUTBOX = (
-    "candles", "quarantine", "bars", "window_stats", "latest", "features", "results", "outbox")
+CANDLES, QUARANTINE, BARS, STATS, LATEST, FEATURES, CARRIED, RESULTS, OUTBOX = (
+    "candles", "quarantine", "bars", "window_stats", "latest", "features", "carried", "results",
+    "outbox")
+
+# Keys of the tables that micro-batches update.
+BAR_KEY, STATS_KEY, LATEST_KEY = ["symbol", "ts"], ["symbol", "window_start"], ["symbol"]
+
+CARRIED_COLUMNS = ["partition", "offset", "symbol", "ts", "open", "high", "low", "close", "volume"]
+CARRIED_SCHEMA = ("partition int, offset bigint, symbol string, ts timestamp, open double, "
+                  "high double, low double, close double, volume double, nth int")
 
 
 def _out(output: str, name: str) -> str:
@@ -51,7 +59,7 @@ def decode_stream(records: DataFrame, output: str, checkpoint: str, once: bool =
 
 
 def hourly_bars_stream(records: DataFrame, output: str, checkpoint: str,
-                       interval: str = "1h", once: bool = True):
+                       interval: str = "1h", once: bool = True, whole_every: int = 100):
     """Keep bars per symbol and bucket up to date: each micro-batch appends
     the buckets it changed, with their full new values, to `bars`.
 
@@ -62,7 +70,7 @@ def hourly_bars_stream(records: DataFrame, output: str, checkpoint: str,
     bars = bar_ops.resample_with_keys(valid, interval, TOPIC_ORDER).select(*bar_ops.BAR_COLUMNS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, _out(output, BARS), batch_id)
+        write_changes(batch, _out(output, BARS), batch_id, BAR_KEY, whole_every)
 
     return run_available(bars, handle, checkpoint, output_mode="update", once=once)
 
@@ -84,7 +92,7 @@ def window_statistics_stream(records: DataFrame, output: str, checkpoint: str,
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, _out(output, STATS), batch_id)
+        write_changes(batch, _out(output, STATS), batch_id, STATS_KEY)
 
     return run_available(stats, handle, checkpoint, output_mode="update", once=once)
 
@@ -106,7 +114,7 @@ def latest_signals_stream(records: DataFrame, model: PipelineModel, output: str,
         scored = score_snapshots(model, batch, ["symbol", "ts"]).select(
             "symbol", "ts", F.col("close").alias("current_price"), "predicted_price",
             "expected_change_pct", "trading_signal")
-        write_batch(scored, _out(output, LATEST), batch_id)
+        write_changes(scored, _out(output, LATEST), batch_id, LATEST_KEY)
 
     return run_available(latest, handle, checkpoint, output_mode="update", once=once)
 
@@ -154,18 +162,33 @@ def ingest_stream(requests: DataFrame, output: str, checkpoint: str, once: bool
 
 def technical_features_stream(records: DataFrame, output: str, checkpoint: str,
                               once: bool = True):
-    """The ten indicators per valid candle, in arrival order per symbol,
-    with each symbol's last 19 closes and volumes kept as state."""
-    valid = topic.valid_candles(records).select(
-        "partition", "offset", "symbol", "ts", "open", "high", "low", "close", "volume",
-        "broker_ts")
-    feats = valid.groupBy("symbol").applyInPandasWithState(
-        state.step, state.OUTPUT_SCHEMA, state.STATE_SCHEMA, "append", "NoTimeout")
+    """The ten indicators per valid candle, in arrival order per symbol.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, _out(output, FEATURES), batch_id)
+    Each micro-batch stores the last 19 candles of every symbol; the next
+    one sets them before its own, at times before 1970, and computes the
+    indicators with the same chunked windows as the batch jobs.
+    """
+    def handle(records_batch: DataFrame, batch_id: int) -> None:
+        fresh = topic.valid_candles(records_batch).select(
+            *CARRIED_COLUMNS, F.lit(True).alias("fresh"),
+            F.coalesce("broker_ts", F.timestamp_micros(F.lit(0))).alias("at"))
+        carried = read_batches(records_batch.sparkSession,
+                               _out(output, f"{CARRIED}/batch_id={batch_id - 1}"), CARRIED_SCHEMA)
+        rows = fresh.unionByName(carried.select(
+            *CARRIED_COLUMNS, F.lit(False).alias("fresh"),
+            F.timestamp_micros(-F.col("nth")).alias("at"))).persist()
+        order = ["at", "partition", "offset"]
+        featured = series.series_window(rows, ["symbol"], order, "at", series.indicator_columns,
+                                        lookahead=0)
+        write_batch(featured.where("fresh").select("partition", "offset", "symbol", "ts", *INDICATORS),
+                    _out(output, FEATURES), batch_id)
+        newest = Window.partitionBy("symbol").orderBy(*[F.col(c).desc() for c in order])
+        write_batch(rows.withColumn("nth", F.row_number().over(newest))
+                    .where(F.col("nth") <= series.LOOKBACK).select(*CARRIED_COLUMNS, "nth"),
+                    _out(output, CARRIED), batch_id)
+        rows.unpersist()
 
-    return run_available(feats, handle, checkpoint, once=once)
+    return run_available(records, handle, checkpoint, once=once)
 
 
 def signals_stream(records: DataFrame, model: PipelineModel, output: str, checkpoint: str,

@@ -4,7 +4,8 @@ Every sink writes a micro-batch into its own `batch_id=<n>` partition with
 dynamic partition overwrite, so a batch replayed after a failure replaces
 its earlier output instead of adding to it. Tables that are updated in
 place (bars, window statistics, latest signals) are kept as a log of
-changed rows; reading resolves each key to its row from the latest batch.
+changed rows with a whole copy now and then; reading resolves each key to
+its row from the latest batch.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketbars.session import names_matching
 from marketbars.sources import tables
 
 
@@ -66,6 +68,35 @@ def latest_per_key(log: DataFrame, key: Sequence[str], columns: Sequence[str]) -
     return resolved.select(*key, *[F.col(f"_r.{c}").alias(c) for c in columns if c not in key])
 
 
+def write_changes(df: DataFrame, folder: str, batch_id: int, key: Sequence[str],
+                  whole_every: int = 100) -> None:
+    """Log the rows that a micro-batch changed in a table.
+
+    After every `whole_every` batches the whole table is written too, so
+    readers need only that copy and the changes since. Older batches are
+    kept; they can be removed once a later copy exists.
+    """
+    write_batch(df, folder, batch_id)
+    if (batch_id + 1) % whole_every == 0:
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+        # A replay must not read the copy that it replaces.
+        write_batch(current_rows(df.sparkSession, folder, schema, key, before=batch_id),
+                    f"{folder}-whole", batch_id)
+
+
+def current_rows(spark: SparkSession, folder: str, schema: str, key: Sequence[str],
+                 before: int | None = None) -> DataFrame:
+    """The table whose changes `write_changes` logs in `folder`, from its
+    last whole copy (made earlier than batch `before`) and later changes."""
+    copies = [int(name.split("=")[1]) for name in names_matching(spark, f"{folder}-whole/batch_id=*")]
+    last = max((c for c in copies if before is None or c < before), default=-1)
+    log = read_batches(spark, folder, schema).where(F.col("batch_id") > last)
+    if last >= 0:
+        log = log.unionByName(
+            read_batches(spark, f"{folder}-whole", schema).where(F.col("batch_id") == last))
+    return latest_per_key(log, key, [c for c in log.columns if c != "batch_id"])
+
+
 def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
                   output_mode: str = "append", once: bool = True, trigger_seconds: int = 10):
     """Run `handle` on each micro-batch of `stream` with a checkpoint.

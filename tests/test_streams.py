@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, rows_of_spark
-from marketbars.operators import bars as bar_ops
 from marketbars.operators import series
 from marketbars.plans import streams, topic
 from marketbars.sources import tables
@@ -54,16 +53,21 @@ def test_hourly_bars_over_batches_and_restart(spark, odd_dir, topic_parts, scrat
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     for i, part in enumerate(parts[:2]):
         _files_of(spark, part, source, i)
-    jobs.hourly_bars_stream(_stream(spark, schema, source), out, ck)
+    jobs.hourly_bars_stream(_stream(spark, schema, source), out, ck, whole_every=2)
     # Restart from the checkpoint after a new file lands, and once more with none.
     _files_of(spark, parts[2], source, 2)
-    jobs.hourly_bars_stream(_stream(spark, schema, source), out, ck)
-    jobs.hourly_bars_stream(_stream(spark, schema, source), out, ck)
-    log = sinks.read_batches(spark, os.path.join(out, jobs.BARS), streams.BAR_SCHEMA)
+    jobs.hourly_bars_stream(_stream(spark, schema, source), out, ck, whole_every=2)
+    jobs.hourly_bars_stream(_stream(spark, schema, source), out, ck, whole_every=2)
+    folder = os.path.join(out, jobs.BARS)
+    log = sinks.read_batches(spark, folder, streams.BAR_SCHEMA)
     assert log.select("batch_id").distinct().count() == 3
-    got = sinks.latest_per_key(log, ["symbol", "ts"], bar_ops.BAR_COLUMNS)
+    got = sinks.current_rows(spark, folder, streams.BAR_SCHEMA, jobs.BAR_KEY)
     want = topic.resample_candles(spark, odd_dir)
     assert_same(rows_of_spark(got), rows_of_spark(want))
+    # The first two batches are read from the whole copy made after them, not from the log.
+    sinks.write_batch(want.withColumn("symbol", F.lit("none")), folder, 0)
+    again = sinks.current_rows(spark, folder, streams.BAR_SCHEMA, jobs.BAR_KEY)
+    assert again.where("symbol = 'none'").isEmpty() and again.count() == want.count()
 
 
 def test_decoded_and_quarantined_cover_every_record(spark, odd_dir, topic_parts, scratch):
@@ -90,21 +94,28 @@ def test_replayed_batch_replaces_its_output(spark, scratch):
     assert spark.read.parquet(folder).count() == 3
 
 
-def test_stream_indicators_equal_batch_series(spark, odd_dir, topic_parts, scratch):
-    schema, parts, source = topic_parts
-    for i, part in enumerate(parts):
-        _files_of(spark, part, source, i)
-    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    jobs.technical_features_stream(_stream(spark, schema, source), out, ck)
-    got = sinks.read_batches(spark, os.path.join(out, jobs.FEATURES),
-                             streams.FEATURES_SCHEMA).drop("batch_id")
+def test_stream_indicators_equal_batch_series(spark, odd_dir, scratch):
+    msgs = tables.read_table(spark, odd_dir, tables.CANDLE_MESSAGES)
+    arrived = F.coalesce(F.unix_micros("timestamp"), F.lit(0))
+    cuts = msgs.select(arrived.alias("at")).approxQuantile("at", [1 / 3, 2 / 3], 0.0)
+    part = sum((arrived > cut).cast("int") for cut in cuts)
+    source, out, ck = (os.path.join(scratch, name) for name in ("source", "out", "ck"))
+    os.makedirs(source)
+    # Each part arrives after the one before it was handled, and restarts the stream.
+    for i in range(3):
+        folder = os.path.join(scratch, f"arrived{i}")
+        msgs.where(part == i).coalesce(1).write.parquet(folder)
+        _files_of(spark, folder, source, i)
+        jobs.technical_features_stream(_stream(spark, msgs.schema, source), out, ck)
+    stored = sinks.read_batches(spark, os.path.join(out, jobs.FEATURES), streams.FEATURES_SCHEMA)
+    assert stored.select("batch_id").distinct().count() == 3
+    got = stored.drop("batch_id")
     # The same series in arrival order, as one batch window job.
-    valid = topic_src.valid_candles(tables.read_table(spark, odd_dir, tables.CANDLE_MESSAGES))
-    want = series.series_window(valid, ["symbol"], ["broker_ts", "partition", "offset"],
-                                "broker_ts", series.indicator_columns, lookahead=0,
+    want = series.series_window(topic_src.valid_candles(msgs), ["symbol"],
+                                ["broker_ts", "partition", "offset"], "broker_ts",
+                                series.indicator_columns, lookahead=0,
                                 chunk_seconds=None).select(*got.columns)
-    # Over three micro-batches, each symbol's state carries the series on.
-    assert got.count() == want.count()
+    assert_same(rows_of_spark(got), rows_of_spark(want))
     single = streams.stream_technical_features(spark, odd_dir, run=os.path.join(scratch, "run"))
     assert_same(rows_of_spark(single.select(*got.columns)), rows_of_spark(want))
 
