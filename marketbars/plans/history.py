@@ -139,9 +139,11 @@ def export_history_by_symbol(spark: SparkSession, data_dir: str, output: str | N
     typed = read_history_csv(spark, data_dir)
     target = output or run_dir(spark, "history_csv")
     options = {"sep": sep, "quote": quote, "encoding": encoding, "header": header,
-               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    typed.write.mode("overwrite").partitionBy("symbol").options(**options).csv(target)
+               "nullValue": r"\N", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    # A folder name cannot tell an empty symbol from a missing one, so the files hold it too.
+    stored = typed.withColumn("pair", F.col("symbol"))
+    stored.write.mode("overwrite").partitionBy("pair").options(**options).csv(target)
     return (
-        spark.read.options(**options).schema(typed.schema).csv(target)
+        spark.read.options(**options).schema(stored.schema).csv(target)
         .select(*hs.HISTORY_COLUMNS)
     )

@@ -13,11 +13,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketbars.operators.history import merge_into_table, read_history_table
+from marketbars.plans import history
 from marketbars.session import folder_tag
 from marketbars.sources.history import read_history_files
 from marketbars.sources.outbox import publish_once, published_messages
 from marketbars.sources.requests import list_elements
 from marketbars.streaming.jobs import ingest_stream
+from tables import history_rows, write_tables
 
 UPDATE = ("symbol string, interval string, ts timestamp, open double, high double, low double, close double, "
           "volume double, fetched_at timestamp, response_id long, idx int")
@@ -79,3 +81,12 @@ def test_half_a_surrogate_pair_does_not_fail_the_job(spark):
     requests = spark.createDataFrame([("r1", "/ohlcv/batch", body)], "request_id string, route string, body string")
     row = list_elements(requests, as_written=True).first()
     assert row.symbol.endswith("A") and row.open == "1.50"
+
+
+def test_exported_history_keeps_empty_symbols(spark, scratch):
+    rows = [row for name, symbol in (("A_ohlcv.csv", ""), ("B_ohlcv.csv", "B/USDT"))
+            for row in history_rows(name, [1.0, 2.0], symbol=symbol)]
+    folder = write_tables(spark, scratch, price_history=rows)
+    got = history.export_history_by_symbol(spark, folder, os.path.join(scratch, "csv"))
+    want = history.read_history_csv(spark, folder)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
