@@ -3,7 +3,9 @@ technical indicators, training labels, splits, forecasts and signals."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.functions.columns import expected_change_pct, trading_signal
@@ -96,14 +98,16 @@ def chronological_split(spark: SparkSession, data_dir: str,
 
 
 def fit_metrics(df: DataFrame, by: list[str], prediction: str = "prediction",
-                label: str = "label") -> DataFrame:
-    """Rows, R^2 = 1 - SSE/SST (NULL when labels are constant) and MAE per group."""
+                label: str = "label", extra: Sequence[Column] = ()) -> DataFrame:
+    """Rows, R^2 = 1 - SSE/SST (NULL when labels are constant), MAE and any
+    `extra` aggregates per group."""
     err = F.col(prediction) - F.col(label)
     return df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("rows"),
         (F.lit(1.0) - F.try_divide(F.sum(err * err),
                                    F.var_pop(label) * F.count(F.lit(1)))).alias("r2"),
         F.avg(F.abs(err)).alias("mae"),
+        *extra,
     ).withColumn("r2", F.when(F.col("r2").isNotNull() & ~F.isnan("r2"), F.col("r2")))
 
 

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.plans import klines, model, topic
-from marketbars.schemas import INDICATORS
+from marketbars.schemas import CANDLE_COLUMNS, INDICATORS
 from marketbars.session import run_dir, use_utc
 from marketbars.sources import tables
 from marketbars.sources import topic as topic_src
-from marketbars.streaming import jobs, sinks
+from marketbars.streaming import bar_features, jobs, relay, sinks, upload_results
 
 DECODED_SCHEMA = ("partition int, offset bigint, ts timestamp, symbol string, open double, "
                   "high double, low double, close double, volume double, broker_ts timestamp")
@@ -57,7 +57,7 @@ def hourly_bars_from_stream(spark: SparkSession, data_dir: str,
     """Hourly bars per symbol maintained from the candle topic stream."""
     out, ck = _folders(spark, "hourly_bars_from_stream", run)
     jobs.hourly_bars_stream(_topic_stream(spark, data_dir), out, ck)
-    return sinks.current_rows(spark, os.path.join(out, jobs.BARS), BAR_SCHEMA, jobs.BAR_KEY)
+    return sinks.current_rows(spark, os.path.join(out, jobs.BARS), BAR_SCHEMA, jobs.BAR_KEY).drop("batch_id")
 
 
 def stream_window_statistics(spark: SparkSession, data_dir: str, size: str = "1 hour",
@@ -65,7 +65,8 @@ def stream_window_statistics(spark: SparkSession, data_dir: str, size: str = "1
     """Statistics and last close per symbol over tumbling event-time windows."""
     out, ck = _folders(spark, "stream_window_statistics", run)
     jobs.window_statistics_stream(_topic_stream(spark, data_dir), out, ck, size, watermark)
-    return sinks.current_rows(spark, os.path.join(out, jobs.STATS), STATS_SCHEMA, jobs.STATS_KEY)
+    return sinks.current_rows(spark, os.path.join(out, jobs.STATS), STATS_SCHEMA, jobs.STATS_KEY).drop(
+        "batch_id")
 
 
 def stream_latest_signals(spark: SparkSession, data_dir: str, model_path: str | None = None,
@@ -74,7 +75,8 @@ def stream_latest_signals(spark: SparkSession, data_dir: str, model_path: str |
     fitted = model.load_or_train(spark, data_dir, model_path)
     out, ck = _folders(spark, "stream_latest_signals", run)
     jobs.latest_signals_stream(_topic_stream(spark, data_dir), fitted, out, ck)
-    return sinks.current_rows(spark, os.path.join(out, jobs.LATEST), LATEST_SCHEMA, jobs.LATEST_KEY)
+    return sinks.current_rows(spark, os.path.join(out, jobs.LATEST), LATEST_SCHEMA, jobs.LATEST_KEY).drop(
+        "batch_id")
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
@@ -118,6 +120,41 @@ def stream_result_history(spark: SparkSession, data_dir: str, model_path: str |
     return stream_signals(spark, data_dir, model_path, run)
 
 
+def stream_bar_features(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Hourly bars of the candle topic with the ten indicators, kept up to
+    date as messages arrive; a late candle also corrects the bars after its own."""
+    out, ck = _folders(spark, "stream_bar_features", run)
+    bar_features.bar_features_stream(_topic_stream(spark, data_dir), out, ck)
+    return sinks.current_rows(spark, os.path.join(out, jobs.FEATURES), bar_features.FEATURE_SCHEMA,
+                              jobs.BAR_KEY).drop("batch_id")
+
+
+def relay_clean_candles(spark: SparkSession, data_dir: str, start: str = "earliest",
+                        kafka: dict | None = None, run: str | None = None) -> DataFrame:
+    """Relay the candle topic to a clean second topic that carries each valid
+    candle once, from the `earliest` or `latest` offset of the first start."""
+    out, ck = _folders(spark, "relay_clean_candles", run)
+    records = relay.landed_since_start(
+        spark, _topic_stream(spark, data_dir), tables.table_path(data_dir, tables.CANDLE_MESSAGES),
+        start, out)
+    relay.relay_stream(records, out, ck, kafka)
+    return sinks.read_batches(spark, os.path.join(out, jobs.OUTBOX), relay.RELAYED_SCHEMA).select(
+        *CANDLE_COLUMNS)
+
+
+def stream_upload_results(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                          run: str | None = None) -> DataFrame:
+    """Answer each candle batch upload as it arrives: statistics of its valid
+    candles, the latest one, the saved model's forecast and the signal.
+    Fails without a saved model."""
+    fitted = model.saved_model(spark, data_dir, model_path)
+    out, ck = _folders(spark, "stream_upload_results", run)
+    requests = sinks.table_stream(spark, data_dir, tables.API_REQUESTS)
+    upload_results.upload_results_stream(requests, fitted, out, ck)
+    return sinks.read_batches(spark, os.path.join(out, upload_results.ANSWERS),
+                              upload_results.ANSWER_SCHEMA).drop("batch_id")
+
+
 def union_candle_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candles of exchange responses, posted uploads and the topic in one
     table, duplicates kept, with the feed and a source id."""

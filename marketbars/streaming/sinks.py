@@ -14,7 +14,7 @@ import os
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.session import names_matching
@@ -40,11 +40,13 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
     return reader.parquet(source)
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch into `folder/batch_id=<n>`, replacing a replay."""
+def write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet",
+                parts: Sequence[str] = ()) -> None:
+    """Write one micro-batch into `folder/batch_id=<n>`, replacing a replay.
+    `parts` are columns to partition the batch by as well."""
     (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("batch_id").format(fmt).save(folder))
+       .partitionBy("batch_id", *parts).format(fmt).save(folder))
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str | None = None,
@@ -69,32 +71,38 @@ def latest_per_key(log: DataFrame, key: Sequence[str], columns: Sequence[str]) -
 
 
 def write_changes(df: DataFrame, folder: str, batch_id: int, key: Sequence[str],
-                  whole_every: int = 100) -> None:
+                  whole_every: int = 100, parts: Sequence[str] = ()) -> None:
     """Log the rows that a micro-batch changed in a table.
 
     After every `whole_every` batches the whole table is written too, so
     readers need only that copy and the changes since. Older batches are
     kept; they can be removed once a later copy exists.
     """
-    write_batch(df, folder, batch_id)
+    write_batch(df, folder, batch_id, parts=parts)
     if (batch_id + 1) % whole_every == 0:
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
         # A replay must not read the copy that it replaces.
-        write_batch(current_rows(df.sparkSession, folder, schema, key, before=batch_id),
-                    f"{folder}-whole", batch_id)
+        whole = current_rows(df.sparkSession, folder, schema, key, before=batch_id)
+        write_batch(whole.drop("batch_id"), f"{folder}-whole", batch_id, parts=parts)
 
 
 def current_rows(spark: SparkSession, folder: str, schema: str, key: Sequence[str],
-                 before: int | None = None) -> DataFrame:
+                 before: int | None = None, only: Column | None = None) -> DataFrame:
     """The table whose changes `write_changes` logs in `folder`, from its
-    last whole copy (made earlier than batch `before`) and later changes."""
+    last whole copy (made earlier than batch `before`) and later changes.
+
+    `batch_id` is the batch that last changed a row, or that copied it.
+    `only` limits the rows by their key or partition, before any is read.
+    """
     copies = [int(name.split("=")[1]) for name in names_matching(spark, f"{folder}-whole/batch_id=*")]
     last = max((c for c in copies if before is None or c < before), default=-1)
     log = read_batches(spark, folder, schema).where(F.col("batch_id") > last)
     if last >= 0:
         log = log.unionByName(
             read_batches(spark, f"{folder}-whole", schema).where(F.col("batch_id") == last))
-    return latest_per_key(log, key, [c for c in log.columns if c != "batch_id"])
+    if only is not None:
+        log = log.where(only)
+    return latest_per_key(log, key, log.columns)
 
 
 def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
