@@ -82,10 +82,20 @@ def _list_fields(body: pd.Series, key: pd.Series) -> pd.Series:
 
 
 def is_object(text: Column) -> Column:
-    """Whether `text` starts and ends with the braces of an object. Spark's
-    JSON reader checks what lies between, but ignores text after it."""
+    """Whether `text` is one object in braces with nothing after it, given
+    that Spark's JSON reader accepts what it starts with.
+
+    The reader ignores whatever follows a value. So a text with a closing
+    brace before its end is read once more inside an outer object, whose
+    last field is then only found if the text was one whole value. That
+    field holds the text's own hash, which the text cannot hold itself.
+    """
     trimmed = F.btrim(text, F.lit(" \t\r\n"))
-    return trimmed.startswith("{") & trimmed.endswith("}")
+    mark = F.xxhash64(text).cast("string")
+    outer = F.concat(F.lit('{"value":'), trimmed, F.lit(',"mark":"'), mark, F.lit('"}'))
+    whole = F.from_json(outer, "mark string", STRICT)["mark"].eqNullSafe(mark)
+    flat = F.instr(trimmed, "}") == F.length(trimmed)
+    return trimmed.startswith("{") & trimmed.endswith("}") & (flat | whole)
 
 
 def candle_list(body: Column, key: str | Column) -> Column:

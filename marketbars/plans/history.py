@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.columns import expected_change_pct, trading_signal
 from marketbars.operators import series
-from marketbars.schemas import INDICATORS
+from marketbars.schemas import INDICATORS, NUMBER_FIELDS
 from marketbars.session import run_dir, use_utc
 from marketbars.sources import history as hs
 from marketbars.sources import tables
@@ -138,16 +138,50 @@ def export_history_by_symbol(spark: SparkSession, data_dir: str, output: str | N
     """Write accepted history as CSV, one folder per symbol, and read it back.
 
     Delimiter, quote, encoding and header are settings. Doubles are written
-    in their shortest round-trip form and times with their UTC offset.
+    in their shortest round-trip form and times with their UTC offset. Text
+    comes back as it was, blanks, quotes and line breaks included; no field
+    of accepted history is missing, so an empty field is an empty text.
+    Rows are gathered by symbol first: a symbol has one file, or several of
+    Spark's usual partition size if it is large.
     """
     typed = read_history_csv(spark, data_dir)
     target = output or run_dir(spark, "history_csv")
-    options = {"sep": sep, "quote": quote, "encoding": encoding, "header": header,
-               "nullValue": r"\N", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    # A folder name cannot tell an empty symbol from a missing one, so the files hold it too.
+    options = {"sep": sep, "quote": quote, "escape": quote, "encoding": encoding, "header": header,
+               "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    # A folder cannot be named after an empty symbol, so the files hold the symbol too.
     stored = typed.withColumn("pair", F.col("symbol"))
-    stored.write.mode("overwrite").partitionBy("pair").options(**options).csv(target)
+    (stored.hint("rebalance", "pair").write.mode("overwrite").partitionBy("pair")
+     .options(**options).csv(target))
     return (
         spark.read.options(**options).schema(stored.schema).csv(target)
-        .select(*hs.HISTORY_COLUMNS)
+        .select(*hs.HISTORY_COLUMNS).fillna("", ["file_name", "symbol"])
     )
+
+
+def import_history_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load a folder of CSV history files, and report per file how many lines
+    were loaded and rejected, and the first and last time loaded.
+
+    Candles go to `candles` under `output` (default: a fresh run folder) and
+    lines that do not load to `quarantine`, as written and with their file's
+    name. A file without data lines has no report.
+    """
+    use_utc(spark)
+    target = output or run_dir(spark, "imported_history")
+    candles, quarantine = f"{target}/candles", f"{target}/quarantine"
+    written = ["timestamp", "symbol", *NUMBER_FIELDS]
+    lines = hs.read_history_files(spark, folder).withColumn("as_written", F.struct(*written))
+    typed = hs.typed_lines(lines, keep=["as_written"]).persist()
+    try:
+        typed.where("loaded").select(*hs.HISTORY_COLUMNS).write.parquet(candles)
+        typed.where(~F.col("loaded")).select("file_name", "line_no", "as_written.*").write.parquet(quarantine)
+    finally:
+        typed.unpersist()
+    loaded = spark.read.parquet(candles).select("file_name", "ts", F.lit(1).alias("loaded"))
+    rejected = spark.read.parquet(quarantine).select(
+        "file_name", F.lit(None).cast("timestamp").alias("ts"), F.lit(0).alias("loaded"))
+    return loaded.unionByName(rejected).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("loaded").alias("loaded"),
+        F.sum(1 - F.col("loaded")).alias("rejected"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))

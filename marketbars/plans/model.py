@@ -19,9 +19,14 @@ from marketbars.operators import model as mdl
 from marketbars.operators.stats import statistic_columns
 from marketbars.plans import history, requests
 from marketbars.schemas import FEATURES
-from marketbars.session import folder_tag, shared_dir, use_utc
+from marketbars.session import folder_tag, path_exists, shared_dir, use_utc
 from marketbars.sources import requests as rq
 
+# What loading reports when a model's files are missing or hold something else.
+UNREADABLE_MODEL = ("PATH_NOT_FOUND", "Input path does not exist", "FileNotFoundException",
+                    "UNABLE_TO_INFER_SCHEMA", "ChecksumException", "is not a Parquet file",
+                    "CANNOT_READ_FILE_FOOTER", "ParseException", "MappingException")
+
 MESSAGE = "Prediction based on {} OHLCV data points"
 
 
@@ -58,13 +63,22 @@ def train_price_model(spark: SparkSession, data_dir: str, model_path: str | None
 
 def load_or_train(spark: SparkSession, data_dir: str, model_path: str | None = None,
                   params: mdl.BoostingParams = mdl.BoostingParams()) -> PipelineModel:
-    """The saved model when it loads, else a newly trained and saved one."""
+    """The saved model when it loads, else a newly trained and saved one.
+
+    Only a model that is missing, in part or whole, or whose files are not a
+    model's is trained anew. Any other error, such as a storage that does
+    not answer, fails the job and leaves the saved model as it is.
+    """
     path = model_path or default_model_path(spark, data_dir)
-    try:
-        return mdl.load_model(path)
-    except Exception:  # missing or unreadable model: train a new one
-        model, _ = _train(spark, data_dir, params, path)
-        return model
+    if path_exists(spark, f"{path}/metadata"):
+        try:
+            return mdl.load_model(path)
+        except Exception as err:
+            unreadable = isinstance(err, ValueError) or any(sign in str(err) for sign in UNREADABLE_MODEL)
+            if not unreadable:
+                raise
+    model, _ = _train(spark, data_dir, params, path)
+    return model
 
 
 def load_or_train_model(spark: SparkSession, data_dir: str,

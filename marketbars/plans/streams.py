@@ -57,7 +57,7 @@ def hourly_bars_from_stream(spark: SparkSession, data_dir: str,
     """Hourly bars per symbol maintained from the candle topic stream."""
     out, ck = _folders(spark, "hourly_bars_from_stream", run)
     jobs.hourly_bars_stream(_topic_stream(spark, data_dir), out, ck)
-    return sinks.current_rows(spark, os.path.join(out, jobs.BARS), BAR_SCHEMA, jobs.BAR_KEY).drop("batch_id")
+    return sinks.current_rows(spark, os.path.join(out, jobs.BARS), BAR_SCHEMA, jobs.BAR_KEY)
 
 
 def stream_window_statistics(spark: SparkSession, data_dir: str, size: str = "1 hour",
@@ -65,8 +65,7 @@ def stream_window_statistics(spark: SparkSession, data_dir: str, size: str = "1
     """Statistics and last close per symbol over tumbling event-time windows."""
     out, ck = _folders(spark, "stream_window_statistics", run)
     jobs.window_statistics_stream(_topic_stream(spark, data_dir), out, ck, size, watermark)
-    return sinks.current_rows(spark, os.path.join(out, jobs.STATS), STATS_SCHEMA, jobs.STATS_KEY).drop(
-        "batch_id")
+    return sinks.current_rows(spark, os.path.join(out, jobs.STATS), STATS_SCHEMA, jobs.STATS_KEY)
 
 
 def stream_latest_signals(spark: SparkSession, data_dir: str, model_path: str | None = None,
@@ -75,8 +74,7 @@ def stream_latest_signals(spark: SparkSession, data_dir: str, model_path: str |
     fitted = model.load_or_train(spark, data_dir, model_path)
     out, ck = _folders(spark, "stream_latest_signals", run)
     jobs.latest_signals_stream(_topic_stream(spark, data_dir), fitted, out, ck)
-    return sinks.current_rows(spark, os.path.join(out, jobs.LATEST), LATEST_SCHEMA, jobs.LATEST_KEY).drop(
-        "batch_id")
+    return sinks.current_rows(spark, os.path.join(out, jobs.LATEST), LATEST_SCHEMA, jobs.LATEST_KEY)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
@@ -126,7 +124,7 @@ def stream_bar_features(spark: SparkSession, data_dir: str, run: str | None = No
     out, ck = _folders(spark, "stream_bar_features", run)
     bar_features.bar_features_stream(_topic_stream(spark, data_dir), out, ck)
     return sinks.current_rows(spark, os.path.join(out, jobs.FEATURES), bar_features.FEATURE_SCHEMA,
-                              jobs.BAR_KEY).drop("batch_id")
+                              jobs.BAR_KEY)
 
 
 def relay_clean_candles(spark: SparkSession, data_dir: str, start: str = "earliest",

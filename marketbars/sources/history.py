@@ -9,6 +9,7 @@ volume` as text, bound by name. Reading CSV files directly goes through
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +31,12 @@ def symbol_of_file(file_name) -> F.Column:
     return display_symbol(base)
 
 
-def typed_history(lines: DataFrame) -> DataFrame:
-    """Lines whose time parses and whose five numbers (blanks trimmed) are
-    finite doubles, typed; other lines give no row. Repeated lines stay."""
+def typed_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every line with its typed candle and `loaded`: whether its time parses
+    and its five numbers (blanks trimmed) are finite doubles. A missing
+    symbol is that of the file's name; `keep` columns pass through."""
     typed = lines.select(
-        "file_name", "line_no",
+        "file_name", "line_no", *keep,
         parse_iso_utc(F.trim(F.col("timestamp"))).alias("ts"),
         F.coalesce(F.col("symbol"), symbol_of_file(F.col("file_name"))).alias("symbol"),
         *[finite_double(f).alias(f) for f in NUMBER_FIELDS],
@@ -42,7 +44,13 @@ def typed_history(lines: DataFrame) -> DataFrame:
     ok = F.col("ts").isNotNull()
     for f in NUMBER_FIELDS:
         ok = ok & F.col(f).isNotNull()
-    return where_parsed(typed, ok)
+    return typed.withColumn("loaded", ok)
+
+
+def typed_history(lines: DataFrame) -> DataFrame:
+    """The candles of the lines that load; other lines give no row. Repeated
+    lines stay."""
+    return where_parsed(typed_lines(lines), F.col("loaded")).drop("loaded")
 
 
 def read_history_files(spark: SparkSession, path: str, sep: str = ",", quote: str = '"',
@@ -50,27 +58,28 @@ def read_history_files(spark: SparkSession, path: str, sep: str = ",", quote: st
     """History CSV files under `path` as a line table, columns bound by name.
 
     Spark's CSV reader takes the header of one file and binds the others by
-    position, so files are read without a header here: each file's header
-    row (the row naming `timestamp`) is found and joined back to the file's
-    other rows, and every field is looked up by its name in that header.
-    Files with reordered or missing columns read correctly; a file without
-    a header gives no rows. `line_no` is an increasing row id within each
-    file split, not the text line number.
+    position, so files are read without a header here: the first line of
+    each file is joined back to its other lines, and every field is looked
+    up by its name in that header. Columns may be in any order, missing or
+    many. Quoted fields may hold line breaks; for that a file is read by one
+    task, which suits files of one pair each. `line_no` rises along a file
+    but is not the line's number in the text.
     """
-    # As many columns as the widest header line has separators for.
-    lines = spark.read.option("encoding", encoding).text(path).where(F.col("value").contains("timestamp"))
-    width = lines.agg(F.max(F.size(F.split("value", re.escape(sep))))).first()[0] or 1
-    schema = ", ".join(f"_c{i} string" for i in range(width))
-    raw = (spark.read.schema(schema)
-           .options(header=False, sep=sep, quote=quote, encoding=encoding)
+    lines = spark.read.option("encoding", encoding).text(path)
+    fields_in = F.size(F.split("value", re.escape(sep)))
+    width, widest = lines.agg(
+        F.max(F.when(F.col("value").contains("timestamp"), fields_in)), F.max(fields_in)).first()
+    names = [f"_c{i}" for i in range(width or 1)]
+    raw = (spark.read.schema(", ".join(f"{n} string" for n in names))
+           .options(header=False, sep=sep, quote=quote, escape=quote, encoding=encoding,
+                    multiLine=True, maxColumns=(widest or 1) + 1)
            .csv(path)
-           .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
-                   F.monotonically_increasing_id().alias("line_no"),
-                   F.array(*[F.trim(F.col(f"_c{i}")) for i in range(width)])
-                   .alias("fields")))
-    is_header = F.coalesce(F.array_contains("fields", "timestamp"), F.lit(False))
-    headers = raw.where(is_header).groupBy("file_name").agg(F.first("fields").alias("header"))
-    rows = raw.where(~is_header).join(headers, "file_name")
+           .select(F.col("_metadata.file_name").alias("file_name"),
+                   F.monotonically_increasing_id().alias("line_no"), F.array(*names).alias("fields")))
+    headers = raw.groupBy("file_name").agg(
+        F.min("line_no").alias("_first"),
+        F.transform(F.min_by("fields", "line_no"), F.trim).alias("header"))
+    rows = raw.join(headers, "file_name").where(F.col("line_no") > F.col("_first"))
 
     def field(name: str):
         pos = F.array_position("header", name).cast("int")

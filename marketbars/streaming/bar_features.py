@@ -68,7 +68,7 @@ def bar_features_stream(records: DataFrame, output: str, checkpoint: str, interv
 
         def bars_of(months: list[str]) -> DataFrame:
             return current_rows(spark, bar_table, MONTHLY_BARS, BAR_KEY, before=batch_id,
-                                only=F.col("month").isin(months))
+                                only=F.col("month").isin(months), with_batch=True)
 
         counts = bars_of(changed_months).groupBy(*MONTH_KEY).agg(F.count(F.lit(1)).alias("bars"))
         write_changes(counts, month_table, batch_id, MONTH_KEY, whole_every)

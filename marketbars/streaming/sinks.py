@@ -83,16 +83,17 @@ def write_changes(df: DataFrame, folder: str, batch_id: int, key: Sequence[str],
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
         # A replay must not read the copy that it replaces.
         whole = current_rows(df.sparkSession, folder, schema, key, before=batch_id)
-        write_batch(whole.drop("batch_id"), f"{folder}-whole", batch_id, parts=parts)
+        write_batch(whole, f"{folder}-whole", batch_id, parts=parts)
 
 
 def current_rows(spark: SparkSession, folder: str, schema: str, key: Sequence[str],
-                 before: int | None = None, only: Column | None = None) -> DataFrame:
+                 before: int | None = None, only: Column | None = None,
+                 with_batch: bool = False) -> DataFrame:
     """The table whose changes `write_changes` logs in `folder`, from its
     last whole copy (made earlier than batch `before`) and later changes.
 
-    `batch_id` is the batch that last changed a row, or that copied it.
     `only` limits the rows by their key or partition, before any is read.
+    `with_batch` adds `batch_id`, the batch that last changed or copied a row.
     """
     copies = [int(name.split("=")[1]) for name in names_matching(spark, f"{folder}-whole/batch_id=*")]
     last = max((c for c in copies if before is None or c < before), default=-1)
@@ -102,7 +103,7 @@ def current_rows(spark: SparkSession, folder: str, schema: str, key: Sequence[st
             read_batches(spark, f"{folder}-whole", schema).where(F.col("batch_id") == last))
     if only is not None:
         log = log.where(only)
-    return latest_per_key(log, key, log.columns)
+    return latest_per_key(log, key, [c for c in log.columns if with_batch or c != "batch_id"])
 
 
 def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
