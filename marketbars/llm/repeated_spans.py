@@ -8,8 +8,9 @@ one for each byte. A context is all the windows of one anchor.
 Contexts that occur twice as a whole are found by counting. Of the others,
 only those whose anchor's bytes occur elsewhere can hold a repeated window.
 Their suffixes are dealt to tasks by sampled splitters and sorted there;
-neighbours with the same leading bytes are compared window by window. Runs
-of neighbours that a task boundary may have cut are compared across it.
+neighbours with the same leading bytes are compared window by window. A
+group of neighbours too large for one task is dealt out by the bytes after
+the leading ones, and compared across the boundaries that cut it.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -103,9 +105,9 @@ def same_windows(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, lengt
 def compare_neighbours(batches: Iterator[pa.RecordBatch], length: int, chunk_windows: int) -> Iterator[pa.RecordBatch]:
     """Repeated windows among sorted contexts, as runs: `id`, `key`, `start` (in the context) and `size`.
 
-    Neighbours are compared in chunks. The first and last group of a chunk
-    may go on in another one; their different windows are given too, one by
-    one with a `digest`, to be compared across chunks.
+    Neighbours are compared in chunks that keep groups whole, but for `wide`
+    groups, which other tasks share. The different windows of these are
+    given too, one by one with a `digest`, to be compared across chunks.
     """
     def compare(chunk: pa.Table) -> pa.RecordBatch:
         texts, sizes = chunk["context"].to_pylist(), chunk["windows"].to_numpy()
@@ -121,10 +123,9 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch], length: int, chunk_win
         begins[1:] &= ~repeated[:-1] | (inside[1:] == 0)
         run = np.flatnonzero(begins)
         run_sizes = np.bincount(np.cumsum(begins)[repeated] - 1, minlength=len(run)).astype(np.int64)
-        open_ = (group[owner] == 0) | (group[owner] == group[-1])
         once = ~repeated
         once[np.unique(same, return_index=True)[1]] = True
-        shown = np.flatnonzero(open_ & once)
+        shown = np.flatnonzero(chunk["wide"].to_numpy()[owner] & once)
         digests = [hashlib.blake2b(data[s:s + length], digest_size=16).digest() for s in starts[shown].tolist()]
         rows = np.concatenate([run, shown])
         who = pa.array(owner[rows])
@@ -133,16 +134,19 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch], length: int, chunk_win
              pa.array(np.concatenate([run_sizes, np.ones(len(shown), np.int64)])),
              pa.array([None] * len(run) + digests, pa.binary())], ["id", "key", "start", "size", "digest"])
 
-    held, windows = [], 0
+    held = None
     for batch in batches:
         for at in range(0, len(batch), 1000):
-            held.append(batch.slice(at, 1000))
-            windows += sum(held[-1]["windows"].to_pylist())
-            if windows >= chunk_windows:
-                yield compare(pa.Table.from_batches(held))
-                held, windows = [], 0
-    if windows:
-        yield compare(pa.Table.from_batches(held))
+            some = pa.Table.from_batches([batch.slice(at, 1000)])
+            held = pa.concat_tables([held, some]) if held else some
+            if pc.sum(held["windows"]).as_py() >= chunk_windows:
+                gram = held["gram"].to_numpy()
+                whole = len(held) if held["wide"][-1].as_py() else int(np.flatnonzero(gram != gram[-1])[-1:].sum()) + 1
+                if whole > 1 or len(held) == 1:
+                    yield compare(held.slice(0, whole))
+                    held = held.slice(whole)
+    if held:
+        yield compare(held)
 
 
 def look_up(rows: DataFrame, figures: DataFrame, keys: list[str], salt_from: str, salts: int = 16) -> DataFrame:
@@ -153,7 +157,7 @@ def look_up(rows: DataFrame, figures: DataFrame, keys: list[str], salt_from: str
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, lead: int = 128, id_col: str = "doc_id", text_col: str = "text",
-                   chunk_windows: int = 400_000) -> DataFrame:
+                   chunk_windows: int = 400_000, group_contexts: int = 10_000) -> DataFrame:
     """One row per row of `docs`: what is left of its text without repeated passages.
 
     A byte is removed if a string of `length` bytes that covers it also
@@ -162,6 +166,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, lead: int = 128, id_col:
     bytes left. Null texts count as empty. Rows that repeat an id are
     separate texts, and so copies of each other if their texts are equal;
     null ids are kept. Other columns are ignored.
+
+    Up to `group_contexts` different contexts with the same `lead` bytes at
+    their anchors are compared in one task. Larger groups are spread.
     """
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
                         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
@@ -183,27 +190,31 @@ def remove_repeats(docs: DataFrame, length: int = 400, lead: int = 128, id_col:
     # One owner sends a context whose anchor's bytes stand in other contexts too.
     mine = look_up(marks.select("id", "gram", "key"), shared, ["gram", "key"], "id").groupBy("id").agg(
         F.collect_set(F.when(F.col("n") > 1, F.col("key"))).alias("whole"),
-        F.collect_set(F.when((F.col("kinds") > 1) & (F.col("id") == F.col("owner")), F.col("key"))).alias("sent"))
+        F.collect_set(F.when((F.col("kinds") > 1) & (F.col("id") == F.col("owner")),
+                             F.struct("key", (F.col("kinds") > group_contexts).alias("wide")))).alias("sent"))
     involved = written(texts.join(mine.hint("merge"), "id"), "repeat-texts")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, keys in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), batch["sent"].to_pylist()):
-                found = Contexts(text, length, lead)
+            for doc_id, text, sent in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), batch["sent"].to_pylist()):
+                found, wide = Contexts(text, length, lead), {c["key"]: c["wide"] for c in sent}
                 _, once = np.unique(found.key, return_index=True)
-                chosen = once[np.isin(found.key[once], np.array(keys, np.int64))]
+                chosen = once[np.isin(found.key[once], np.array(list(wide), np.int64))]
                 first, last, at = (x[chosen] for x in (found.first, found.last, found.at))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(chosen), doc_id)), pa.array(found.key[chosen]), pa.array(found.gram[chosen]),
-                     pa.array(last - first + 1), pa.array(at - first),
+                     pa.array([wide[k] for k in found.key[chosen].tolist()], pa.bool_()), pa.array(last - first + 1),
+                     pa.array(at - first),
                      pa.array([text[a:b] for a, b in zip(first.tolist(), (last + length).tolist())], pa.binary())],
-                    ["id", "key", "gram", "windows", "before", "context"])
+                    ["id", "key", "gram", "wide", "windows", "before", "context"])
 
     sent = involved.where(F.size("sent") > 0).select("id", "text", "sent").mapInArrow(
-        send, "id long, key long, gram long, windows long, before long, context binary")
+        send, "id long, key long, gram long, wide boolean, windows long, before long, context binary")
     suffix = F.expr("substring(context, int(before) + 1)")
+    leading = F.when(F.col("wide"), suffix).otherwise(F.substring(suffix, 1, lead))
     compared = written(
-        sent.repartitionByRange(suffix).sortWithinPartitions(suffix).select("id", "key", "gram", "windows", "context")
+        sent.repartitionByRange(leading).sortWithinPartitions(suffix)
+        .select("id", "key", "gram", "wide", "windows", "context")
         .mapInArrow(lambda batches: compare_neighbours(batches, length, chunk_windows),
                     "id long, key long, start long, size long, digest binary"), "repeat-runs")
     # A window stands here once for each chunk that has it.

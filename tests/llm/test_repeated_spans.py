@@ -43,13 +43,13 @@ def made_up_texts(rng):
             *(words(200) for _ in range(20))]
 
 
-@pytest.mark.parametrize("chunk_windows", [60, 400_000])
+@pytest.mark.parametrize("chunk_windows, group_contexts", [(60, 3), (60, 10_000), (400_000, 10_000)])
 @pytest.mark.parametrize("length, lead", [(40, 12), (41, 30)])
-def test_every_repeated_window_is_removed_and_no_other(spark, length, lead, chunk_windows):
+def test_every_repeated_window_is_removed_and_no_other(spark, length, lead, chunk_windows, group_contexts):
     texts = made_up_texts(random.Random(length))
     docs = [(None if i == 9 else i // 2 if i > 40 else i, t, 0) for i, t in enumerate(texts)]  # some ids repeat
     frame = spark.createDataFrame(docs, "doc_id long, text string, n_bytes int").repartition(4)
-    got = remove_repeats(frame, length, lead, chunk_windows=chunk_windows)
+    got = remove_repeats(frame, length, lead, chunk_windows=chunk_windows, group_contexts=group_contexts)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(brute([d[:2] for d in docs], length), key=str)
     assert remove_repeats(frame.limit(0), length, lead).isEmpty()
 
