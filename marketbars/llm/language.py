@@ -11,12 +11,12 @@ from __future__ import annotations
 import functools
 import math
 import os
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 import sentencepiece
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from marketbars.llm.tables import read_table, written
 
 UNKNOWN = "und"
-LETTERS = re.compile(r"[^\W\d_]{1,100}")
+LETTERS = regex.compile(r"\p{L}+")
+STRETCHES = regex.compile(r"\p{L}{1,100}")  # words as they are learned from, the very long ones in parts
+REMEMBERED = 300_000  # words that a worker keeps the scores of, about 80 MB
 # Probabilities are scaled by this factor for each letter, so that long words stay within floats.
 PER_LETTER = 16.0
 UNSEEN_LETTER = 1e-7
@@ -65,10 +67,18 @@ class Languages:
     def word_score(self, word: str) -> list[float]:
         """The log probability of a word in each language, over all its segmentations."""
         word = f"▁{word}"
+        logs = [-len(word) * math.log(PER_LETTER)] * len(self.names)
         forward = [[1.0] * len(self.names)] + [[0.0] * len(self.names) for _ in word]
+        scaled = 0
         for start, end, piece in arcs(word, self.scaled, self.longest):
+            if end >= scaled + 30:  # bring long words back into the range of floats
+                scaled = end - 1
+                peaks = [max(column) for column in zip(*forward[max(0, end - self.longest):end])]
+                logs = [x + math.log(peak) for x, peak in zip(logs, peaks)]
+                for i in range(max(0, end - self.longest), end):
+                    forward[i] = [x / peak for x, peak in zip(forward[i], peaks)]
             forward[end] = [t + a * p for t, a, p in zip(forward[end], forward[start], self.scaled[piece])]
-        return [math.log(x) - len(word) * math.log(PER_LETTER) for x in forward[-1]]
+        return [x + math.log(f) for x, f in zip(logs, forward[-1])]
 
     def _row(self, token: str) -> int:
         row = len(self.known)
@@ -85,8 +95,9 @@ class Languages:
 
     def score(self, text: str) -> np.ndarray | None:
         """The log probability of a text in each language; None if it has no letter."""
-        if len(self.known) > 1_500_000:
+        if len(self.known) > REMEMBERED:
             self.known.clear()
+            self.scores = np.zeros((1024, len(self.names)))
         get = self.known.get
         rows = [row if (row := get(t)) is not None else self._row(t) for t in text.lower().split()]
         total = self.scores[rows].sum(axis=0) if rows else np.zeros(1)
@@ -136,7 +147,7 @@ def fit(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col:
             totals: dict[tuple[str, str], float] = defaultdict(float)
             for batch in batches:
                 for lang, texts in batch.groupby("lang")["text"]:
-                    words = Counter(w for text in texts for w in LETTERS.findall(text.lower()))
+                    words = Counter(w for text in texts for w in STRETCHES.findall(text.lower()))
                     for word, n in words.items():
                         for piece, share in expected_pieces(word, model, model.names.index(lang)):
                             totals[lang, piece] += n * share
