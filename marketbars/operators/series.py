@@ -194,3 +194,8 @@ def indicators_and_label(w: WindowSpec) -> dict[str, Column]:
     cols = indicator_columns(w)
     cols.update(label_columns(w))
     return cols
+
+
+def indicators_and_dated_label(w: WindowSpec) -> dict[str, Column]:
+    """As `indicators_and_label`, with the time from which the label is known."""
+    return indicators_and_label(w) | {"label_ts": F.lead("ts").over(w)}
