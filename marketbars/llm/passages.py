@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -57,11 +58,19 @@ class GramIndex:
 
     def hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Pattern, place in the pattern and place in `hashes` of every shared q-gram."""
+        return next(self.hits_in_parts(hashes, 1 << 62))
+
+    def hits_in_parts(self, hashes: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The same in one or more parts of about `most` hits, since repetitive texts have very many."""
         at = np.flatnonzero(self.filter[hashes >> np.uint64(64 - FILTER_BITS)])
         low, high = (np.searchsorted(self.hashes, hashes[at], side) for side in ("left", "right"))
         size = high - low
-        rows = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
-        return self.owner[rows], self.place[rows], np.repeat(at, size)
+        part = np.cumsum(size) // most
+        cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(at)]
+        for start, end in zip(cuts, cuts[1:]):
+            n = size[start:end]
+            rows = np.repeat(low[start:end] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            yield self.owner[rows], self.place[rows], np.repeat(at[start:end], n)
 
 
 def align(pattern: np.ndarray, text: np.ndarray, width: int) -> tuple[int, int]:
