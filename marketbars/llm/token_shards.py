@@ -112,6 +112,37 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
         "doc_id", (F.col("shard_start") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
 
 
+def find_token(spark: SparkSession, path: str, token: int) -> DataFrame:
+    """Where `token` stands in written shards: `doc_id`, and `place` within the document, from 0.
+
+    Each shard is asked through ranks and selects; its other ids are not decoded.
+    """
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                places = WaveletMatrix(row["n_tokens"], row["zeros"], row["planes"], row["ranks"]).places(token)
+                ends = np.array(row["ends"])
+                owner = np.searchsorted(ends, places, side="right")
+                starts = np.concatenate([[0], ends[:-1]])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(row["doc_ids"], pa.int64()).take(pa.array(owner)), pa.array(places - starts[owner])],
+                    ["doc_id", "place"])
+
+    return spark.read.schema(SHARD).parquet(path).mapInArrow(search, "doc_id long, place long")
+
+
+def count_token(spark: SparkSession, path: str, token: int) -> DataFrame:
+    """How often `token` occurs in each written shard, by ranks alone: `part`, `shard`, `n`."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [WaveletMatrix(row["n_tokens"], row["zeros"], row["planes"], row["ranks"]).count(token)
+                     for row in batch.select(["n_tokens", "zeros", "planes", "ranks"]).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["part"], batch["shard"], pa.array(found, pa.int64())],
+                                             ["part", "shard", "n"])
+
+    return spark.read.schema(SHARD).parquet(path).mapInArrow(count, "part int, shard int, n long")
+
+
 def document_shards(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as token shards and report each document as the files give it back."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -16,8 +17,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from marketbars.llm import decontamination
 from marketbars.llm.bag_minhash import mix, signatures
-from marketbars.llm.decontamination import find_passages
+from marketbars.llm.decontamination import Passages, find_passages
 from marketbars.llm.encoding import WordEncoder
 from marketbars.llm.exact_dedup import exact_copies
 from marketbars.llm.language import fit, identify, piece_file
@@ -26,7 +28,7 @@ from marketbars.llm.licenses import find_notices
 from marketbars.llm.near_dedup import near_copies
 from marketbars.llm.packing import best_fit, pack
 from marketbars.llm.token_counts import TokenCounter, token_count
-from marketbars.llm.token_shards import SHARD, read_documents, write_shards
+from marketbars.llm.token_shards import SHARD, count_token, find_token, read_documents, write_shards
 from marketbars.llm.url_rules import judge
 from marketbars.llm.wavelet import WaveletMatrix
 
@@ -103,6 +105,13 @@ def test_shards_give_back_every_document_in_order(spark, scratch):
         ids = np.array([*x.ids, 0], "<u4")
         assert (found[i].start, found[i].n_tokens, found[i].ids_crc32) == (start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
+        if i == 7:
+            wanted = int(ids[0])
+    places = [(i, at) for i, x in enumerate(Tokenizer.from_file(path).encode_batch(
+        [t or "" for t in texts], add_special_tokens=False)) for at, n in enumerate(x.ids) if n == wanted]
+    assert sorted(map(tuple, find_token(spark, f"{scratch}/shards", wanted).collect())) == places and places
+    assert count_token(spark, f"{scratch}/shards", wanted).agg(F.sum("n")).first()[0] == len(places)
+    assert find_token(spark, f"{scratch}/shards", 1 << 20).count() == 0
     write_shards(table(spark, []), f"{scratch}/none", path)
     assert read_documents(spark, f"{scratch}/none").count() == 0
 
@@ -222,6 +231,47 @@ def test_passages_are_found_with_a_few_edits_and_nowhere_else(spark):
     assert find_passages(table(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def fewest_edits(pattern: str, text: str) -> int:
+    """The least edit distance between `pattern` and any stretch of `text`."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(pattern, 1):
+        before, row = row, [i]
+        for j, b in enumerate(text):
+            row.append(min(before[j] + (a != b), before[j + 1] + 1, row[j] + 1))
+    return min(row)
+
+
+@pytest.mark.parametrize("most_repeats", [0, 64])
+def test_passages_equal_a_search_of_every_stretch(monkeypatch, most_repeats):
+    monkeypatch.setattr(decontamination, "MOST_REPEATS", most_repeats)  # 0 takes the way of repetitive passages
+    monkeypatch.setattr(decontamination, "HITS_AT_ONCE", 50)
+    rng = random.Random(4)
+    items = ["".join(rng.choices("abc", k=rng.randint(30, 90))) for _ in range(6)]
+    finder = Passages([(i, text, 1) for i, text in enumerate(items)], 5, 0.1)
+    both = set()
+    for _ in range(40):
+        item = rng.randrange(6)
+        copy = list(items[item])
+        for _ in range(rng.randint(0, 12)):
+            copy[rng.randrange(len(copy))] = rng.choice(["", "a", "b", "cc"])
+        text = "".join(rng.choices("abc", k=rng.randint(0, 60))) + "".join(copy) + "".join(rng.choices("abc", k=40))
+        found = {m[0] for m in finder.find(text)}
+        want = {k for k in range(6) if fewest_edits(items[k], text) <= finder.edits[k]}
+        assert found == want
+        both.add(item in found)
+    assert both == {True, False}
+
+
+def test_a_repetitive_text_takes_little_memory():
+    finder = Passages([(1, "ab " * 700, 2), (2, "ab cd " * 60 + "xy", 1)], 10, 0.08)
+    tracemalloc.start()
+    found = finder.find("ab " * 33_000)
+    assert tracemalloc.get_traced_memory()[1] < 100_000_000
+    tracemalloc.stop()
+    assert {m[0] for m in found} == {1} and len(found) % 2 == 0  # the passage stands in two rows
+    assert 2 * 40 <= len(found) <= 2 * 60
+
+
 def test_license_notices_are_told_apart(spark):
     texts = [None, "", "A licence to kill.", "Text. Licensed under CC BY-NC 4.0.", "licensed under cc by 4.0",
              "x " * 3000 + "Licensed under the Apache\nLicense, Version 2.0. Released under the MIT License!"]
@@ -233,7 +283,7 @@ def test_license_notices_are_told_apart(spark):
 def test_language_model_learns_contexts_and_counts_words(spark):
     rng = random.Random(10)
     texts = [None, "", "New words only", *[" ".join(rng.choice(["a B", "c d e", "f g"]) for _ in range(40)) for _ in range(120)]]
-    found = by_id(score_texts(table(spark, texts), F.col("doc_id") % 4 == 2, min_share=1e-3, block_docs=17))
+    found = by_id(score_texts(table(spark, texts), F.col("doc_id") % 4 == 2, min_share=1e-3, block_bytes=4000))
     counts = Counter(w for i, t in enumerate(texts) if i % 4 != 2 for w in [*(t or "").lower().split(), None])
     total = counts.total()
     for i, text in enumerate(texts):
