@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import math
 import os
+import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -27,7 +28,8 @@ from marketbars.llm.tables import read_table, written
 UNKNOWN = "und"
 LETTERS = regex.compile(r"\p{L}+")
 STRETCHES = regex.compile(r"\p{L}{1,100}")  # words as they are learned from, the very long ones in parts
-REMEMBERED = 300_000  # words that a worker keeps the scores of, about 80 MB
+REMEMBERED_BYTES = 80_000_000  # for words that a worker keeps the scores of
+WORD_BYTES = 250  # what a remembered word takes beside its letters
 # Probabilities are scaled by this factor for each letter, so that long words stay within floats.
 PER_LETTER = 16.0
 UNSEEN_LETTER = 1e-7
@@ -61,8 +63,12 @@ class Languages:
         self.longest = max(map(len, weights), default=1)
         self.scaled = {p: [x * PER_LETTER ** len(p) for x in w] for p, w in weights.items()}
         self.scaled[""] = [UNSEEN_LETTER * PER_LETTER] * len(names)
+        self._forget()
+
+    def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.scores = np.zeros((1024, len(names)))
+        self.known_bytes = 0
+        self.scores = np.zeros((1024, len(self.names)))
 
     def word_score(self, word: str) -> list[float]:
         """The log probability of a word in each language, over all its segmentations."""
@@ -85,6 +91,7 @@ class Languages:
         if row == len(self.scores):
             self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
         self.known[token] = row
+        self.known_bytes += WORD_BYTES + sys.getsizeof(token)
         words = LETTERS.findall(token)
         if words == [token]:
             self.scores[row] = self.word_score(token)
@@ -95,9 +102,8 @@ class Languages:
 
     def score(self, text: str) -> np.ndarray | None:
         """The log probability of a text in each language; None if it has no letter."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-            self.scores = np.zeros((1024, len(self.names)))
+        if self.known_bytes > REMEMBERED_BYTES:
+            self._forget()
         get = self.known.get
         rows = [row if (row := get(t)) is not None else self._row(t) for t in text.lower().split()]
         total = self.scores[rows].sum(axis=0) if rows else np.zeros(1)
