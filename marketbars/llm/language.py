@@ -11,10 +11,11 @@ from __future__ import annotations
 import functools
 import math
 import os
-import sys
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import regex
@@ -28,8 +29,8 @@ from marketbars.llm.tables import read_table, written
 UNKNOWN = "und"
 LETTERS = regex.compile(r"\p{L}+")
 STRETCHES = regex.compile(r"\p{L}{1,100}")  # words as they are learned from, the very long ones in parts
-REMEMBERED_BYTES = 80_000_000  # for words that a worker keeps the scores of
-WORD_BYTES = 250  # what a remembered word takes beside its letters
+USUAL_LETTERS = 30  # words up to this length are scored together, others one by one
+WORDS_AT_ONCE = 200_000  # different words that are held before their texts are scored
 # Probabilities are scaled by this factor for each letter, so that long words stay within floats.
 PER_LETTER = 16.0
 UNSEEN_LETTER = 1e-7
@@ -63,12 +64,19 @@ class Languages:
         self.longest = max(map(len, weights), default=1)
         self.scaled = {p: [x * PER_LETTER ** len(p) for x in w] for p, w in weights.items()}
         self.scaled[""] = [UNSEEN_LETTER * PER_LETTER] * len(names)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.known_bytes = 0
-        self.scores = np.zeros((1024, len(self.names)))
+        self.chances = np.array(list(self.scaled.values()))
+        self.sizes = np.array([len(p) for p in self.scaled])
+        self.sizes[-1] = 1  # a letter in no piece
+
+    @functools.cached_property
+    def matcher(self) -> ahocorasick.Automaton:
+        """Finds all pieces in a text, by their places in `chances`."""
+        found = ahocorasick.Automaton()
+        for number, piece in enumerate(self.scaled):
+            if piece:
+                found.add_word(piece, number)
+        found.make_automaton()
+        return found
 
     def word_score(self, word: str) -> list[float]:
         """The log probability of a word in each language, over all its segmentations."""
@@ -86,33 +94,62 @@ class Languages:
             forward[end] = [t + a * p for t, a, p in zip(forward[end], forward[start], self.scaled[piece])]
         return [x + math.log(f) for x, f in zip(logs, forward[-1])]
 
-    def _row(self, token: str) -> int:
-        row = len(self.known)
-        if row == len(self.scores):
-            self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
-        self.known[token] = row
-        self.known_bytes += WORD_BYTES + sys.getsizeof(token)
-        words = LETTERS.findall(token)
-        if words == [token]:
-            self.scores[row] = self.word_score(token)
-        else:  # the words in it are known under their own names
-            rows = [self.known[w] if w in self.known else self._row(w) for w in words]
-            self.scores[row] = self.scores[rows].sum(axis=0) if rows else 0.0
-        return row
-
-    def score(self, text: str) -> np.ndarray | None:
-        """The log probability of a text in each language; None if it has no letter."""
-        if self.known_bytes > REMEMBERED_BYTES:
-            self._forget()
-        get = self.known.get
-        rows = [row if (row := get(t)) is not None else self._row(t) for t in text.lower().split()]
-        total = self.scores[rows].sum(axis=0) if rows else np.zeros(1)
-        return total if total.any() else None
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """`word_score` of each word, a row each; the forward passes of usual words go on side by side."""
+        scores = np.zeros((len(words), len(self.names)))
+        lengths = np.array([len(w) for w in words], np.int64)
+        for i in np.flatnonzero(lengths > USUAL_LETTERS).tolist():
+            scores[i] = self.word_score(words[i])
+        usual = np.flatnonzero(lengths <= USUAL_LETTERS)
+        for start in range(0, len(usual), 20_000):
+            some = usual[start:start + 20_000]
+            scores[some] = self._side_by_side([words[i] for i in some.tolist()], lengths[some] + 1)
+        return scores
+
+    def _side_by_side(self, words: list[str], lengths: np.ndarray) -> np.ndarray:
+        """Scores of words whose `lengths` count the mark before them."""
+        count, longest = len(words), int(lengths.max())
+        joined = "▁" + "▁".join(words)
+        owner = np.repeat(np.arange(count), lengths)
+        end = np.arange(len(joined)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + 1
+        at, piece = np.fromiter(chain.from_iterable(self.matcher.iter(joined)) if len(self.matcher) else (),
+                                np.int64).reshape(-1, 2).T
+        alone = np.setdiff1d(np.arange(len(joined)), at)
+        at = np.concatenate([at, alone])
+        piece = np.concatenate([piece, np.full(len(alone), len(self.sizes) - 1)])
+        order = np.argsort(end[at] * count + owner[at], kind="stable")
+        at, piece = at[order], piece[order]
+        edges = np.searchsorted(end[at], np.arange(1, longest + 2))
+        forward = np.zeros((longest + 1, count, len(self.names)))
+        forward[0] = 1.0
+        for i, (first, last) in enumerate(zip(edges, edges[1:]), 1):  # every word this long has a piece that ends here
+            word, used = owner[at[first:last]], piece[first:last]
+            reached = forward[i - self.sizes[used], word] * self.chances[used]
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            forward[i, word[starts]] = np.add.reduceat(reached, starts)
+        return np.log(forward[lengths, np.arange(count)]) - lengths[:, None] * math.log(PER_LETTER)
+
+    def score(self, texts: Iterable[str | None]) -> Iterator[np.ndarray | None]:
+        """The log probability of each text in each language; None for one without a letter."""
+        numbers: dict[str, int] = {}
+        held: list[np.ndarray] = []
+
+        def close() -> Iterator[np.ndarray | None]:
+            scores = self.word_scores(list(numbers))
+            yield from (scores[rows].sum(axis=0) if len(rows) else None for rows in held)
+
+        for text in texts:
+            words = LETTERS.findall((text or "").lower())
+            held.append(np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int32))
+            if len(numbers) > WORDS_AT_ONCE:
+                yield from close()
+                numbers, held = {}, []
+        yield from close()
 
 
 @functools.lru_cache(maxsize=1)
 def languages(shared: Broadcast) -> Languages:
-    """One model for all tasks of a worker, with the words it has met."""
+    """One model for all tasks of a worker."""
     return Languages(*shared.value)
 
 
@@ -184,8 +221,7 @@ def identify(docs: DataFrame, model: Languages, text_col: str = "text") -> DataF
         known = languages(shared)
         for texts in batches:
             rows = []
-            for text in texts:
-                scores = known.score(text) if text and known.names else None
+            for scores in known.score(texts) if known.names else [None] * len(texts):
                 if scores is None:
                     rows.append((UNKNOWN, 0.0))
                 else:

@@ -43,6 +43,18 @@ def test_long_words_are_scored_whole():
             assert np.isclose(model.word_score(word)[language], log)
 
 
+def test_words_scored_together_equal_words_scored_alone():
+    model = Languages(["x", "y"], {"a": (0.5, 0.1), "ab": (0.1, 0.2), "▁b": (0.2, 0.3), "▁": (0.2, 0.4)})
+    words = ["a", "b", "ab", "cab", "漢字", "abc" * 10, "abc" * 11, "c" * 30, "ba" * 400]
+    alone = np.array([model.word_score(w) for w in words])
+    assert np.allclose(model.word_scores(words), alone)
+    texts = [None, "", "1 ½", "ab, AB!", " ".join(words)]
+    found = list(model.score(texts))
+    assert found[:3] == [None] * 3
+    assert np.allclose(found[3], 2 * alone[2]) and np.allclose(found[4], alone.sum(axis=0))
+    assert list(model.score([])) == []
+
+
 def test_only_letters_have_a_language(spark):
     rows = [(i, "the cat and the dog " * 9, "en") for i in range(20)] + [(50, "½ ²³ ① 12 _", None), (51, "漢" * 300, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
