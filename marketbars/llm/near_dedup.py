@@ -3,15 +3,18 @@
 Each document gets a BagMinHash signature, cut into bands. Documents with
 equal bags are one from here on. The others are sorted within each band, so
 that those of a bucket stand together. A few bits of each signature tell
-which pairs of a bucket are likely: each document is paired with the
-bucket's most central ones and along a tree of the closest pairs, never with
-all. The shingle bags themselves decide whether a pair is linked, and linked
-documents form a group.
+which pairs of a bucket are likely: each document is first paired with the
+bucket's most central ones and along a tree of the closest pairs. The shingle
+bags themselves decide whether a pair is linked, and linked documents form a
+group. What a bucket still holds of different groups is then compared too, so
+large groups never meet in all their pairs, and yet no link between two
+groups is missed.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -112,19 +115,26 @@ def likely_pairs(bits: np.ndarray, hubs: int = 2) -> tuple[np.ndarray, np.ndarra
     return np.concatenate(pairs, axis=1), central
 
 
-def candidates(bags: DataFrame) -> DataFrame:
+def candidates(bags: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs `a`, `b` of ids from `bags` (`id`, `place`, `bits`, `keys`) that share a band, enough to connect each bucket.
 
+    Also returns the `members` of the buckets in which other pairs remain:
+    `band`, `key`, `id` and its bits as `x` and `y`.
+
     Buckets are spread over tasks by a sort, so a large one is split; the
     parts are connected through their most central ids. Each band sorts in
     another order, so documents that one band keeps apart meet in others.
     """
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[np.ndarray] = []
+        members: list[tuple[tuple[int, int], np.ndarray]] = []
         none = np.zeros((0, 3), np.int64)  # an id and its bits in each row
 
         def close(rows: np.ndarray, hubs: np.ndarray, whole: bool) -> tuple[np.ndarray, np.ndarray]:
             """Pair up rows of one bucket slice by slice; returns those left for later and the bucket's hubs."""
+            if not whole or len(rows) + len(hubs) > 2 or first or last:  # else its only pair is found here
+                done = len(rows) if whole else (len(rows) - 1) // SLICE * SLICE
+                members.append((open_, rows[:done]))
             while len(rows) > SLICE or whole and len(rows):
                 some, rows = np.concatenate([hubs, rows[:SLICE]]), rows[SLICE:]
                 hubs = some[:HUBS]
@@ -138,12 +148,19 @@ def candidates(bags: DataFrame) -> DataFrame:
             a, b = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
             found.clear()
             band, key, hub = zip(*ends) if ends else ((), (), ())
+            rows = np.concatenate([none, *[some for _, some in members]])
+            names = np.repeat(np.array([name for name, _ in members], np.int64).reshape(-1, 2),
+                              [len(some) for _, some in members], axis=0)
+            members.clear()
+            no_bits, no_pair = pa.nulls(len(a) + len(hub), pa.int64()), pa.nulls(len(hub) + len(rows), pa.int64())
             return pa.RecordBatch.from_arrays(
-                [pa.array([*[None] * len(a), *band], pa.int32()), pa.array([*[None] * len(a), *key], pa.int64()),
-                 pa.array(np.concatenate([a, np.array(hub, np.int64)])), pa.array([*b.tolist(), *[None] * len(hub)], pa.int64())],
-                ["band", "key", "a", "b"])
+                [pa.concat_arrays([pa.nulls(len(a), pa.int32()), pa.array(band, pa.int32()), pa.array(names[:, 0].astype(np.int32))]),
+                 pa.concat_arrays([pa.nulls(len(a), pa.int64()), pa.array(key, pa.int64()), pa.array(names[:, 1])]),
+                 pa.array(np.concatenate([a, np.array(hub, np.int64), rows[:, 0]])), pa.concat_arrays([pa.array(b), no_pair]),
+                 *[pa.concat_arrays([no_bits, pa.array(rows[:, i])]) for i in (1, 2)]],
+                ["band", "key", "a", "b", "x", "y"])
 
-        open_, held, hubs, first = None, none, none, True
+        open_, held, hubs, first, last = None, none, none, True, False
         for batch in batches:
             if not len(batch):
                 continue
@@ -166,17 +183,40 @@ def candidates(bags: DataFrame) -> DataFrame:
                     held, hubs = close(held, hubs, False)
             yield answer(ends)
         if open_ is not None:
+            last = True
             _, hubs = close(held, hubs, True)
             yield answer([(*open_, int(hubs[0, 0]))])
 
     buckets = bags.select("id", "place", "bits", F.posexplode("keys").alias("band", "key"))
     order = ["band", "key", F.xxhash64("band", "place"), F.xxhash64("band", "id")]
     found = written(buckets.repartitionByRange(*order).sortWithinPartitions(*order)
-                    .select("band", "key", "id", "bits").mapInArrow(pair_up, "band int, key long, a long, b long"),
+                    .select("band", "key", "id", "bits").mapInArrow(pair_up, "band int, key long, a long, b long, x long, y long"),
                     "near-candidates")
-    cut = found.where("b IS NULL").select("a", F.min("a").over(Window.partitionBy("band", "key")).alias("b"))
-    return (found.where("b IS NOT NULL").select("a", "b").unionByName(cut).where("a <> b")
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    members = found.where("x IS NOT NULL").select("band", "key", F.col("a").alias("id"), "x", "y")
+    cut = found.where("b IS NULL AND x IS NULL").select("a", F.min("a").over(Window.partitionBy("band", "key")).alias("b"))
+    pairs = (found.where("b IS NOT NULL").select("a", "b").unionByName(cut).where("a <> b")
+             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    return pairs, members
+
+
+def pairs_between_groups(members: DataFrame, roots: DataFrame, most_apart: int) -> DataFrame:
+    """Pairs `a`, `b` of one bucket that lie in different groups and differ in at most `most_apart` bits.
+
+    `roots` has the group (`root`) of each grouped `id`. Only documents
+    outside a bucket's largest group look for partners, so that group never
+    meets itself.
+    """
+    bucket = ["band", "key"]
+    rows = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    mixed = (rows.groupBy(*bucket, "root").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy(*bucket).agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count(F.lit(1)).alias("groups"))
+             .where("groups > 1").drop("groups"))
+    rows = rows.join(mixed, bucket)
+    left, right = rows.where("root <> largest").alias("l"), rows.alias("r")
+    apart = F.expr("bit_count(l.x ^ r.x) + bit_count(l.y ^ r.y)")
+    met = F.expr("l.band = r.band AND l.key = r.key AND l.root <> r.root AND (r.root = r.largest OR l.id > r.id)")
+    return left.join(right, met & (apart <= most_apart)).select(
+        F.greatest("l.id", "r.id").alias("a"), F.least("l.id", "r.id").alias("b")).distinct()
 
 
 def bag_overlap(left: bytes, right: bytes) -> float:
@@ -192,7 +232,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """One row per row of `docs`: `doc_id`, `group_id` (the smallest id of its group) and `kept`.
 
     With the default bands, a pair at the threshold shares one with a
-    probability above 0.9999. Texts with fewer words than a shingle count
+    probability above 0.9999. All pairs that share one are compared, unless
+    other links join them already or their signatures differ by six standard
+    deviations more than at the threshold. Texts with fewer words than a shingle count
     as one shingle. Texts without words, null ones too, are copies of each
     other. Ids should be unique: rows that repeat an id share its group,
     and rows with a null id join a group but start none. Whole texts
@@ -215,16 +257,26 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sketches = written(sketch(hashed, shingle_words, bands, rows), "near-sketches")
     bags = written(sketches.groupBy("bag").agg(F.min("id").alias("id"), F.first("place").alias("place"),
                                                F.first("bits").alias("bits"), F.first("keys").alias("keys")), "near-bags")
-    pairs = written(candidates(bags.where("id IS NOT NULL")), "near-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    # Sorted and merged at every size: there are as many ids here as documents with a likely copy.
-    compared = (texts.join(wanted.hint("merge"), "id", "left_semi")
-                .select("id", word_hashes(F.col("text"), shingle_words).alias("words"))
-                .mapInArrow(bag, "id long, shingles binary"))
-    links = (pairs.join(compared.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
-             .join(compared.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
-             .where(overlap("left", "right") >= similarity).select("a", "b"))
-    roots = components(links)
+    first, members = candidates(bags.where("id IS NOT NULL"))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The pairs whose bags are similar enough."""
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        # Sorted and merged at every size: there are as many ids here as documents with a likely copy.
+        compared = (texts.join(wanted.hint("merge"), "id", "left_semi")
+                    .select("id", word_hashes(F.col("text"), shingle_words).alias("words"))
+                    .mapInArrow(bag, "id long, shingles binary"))
+        return (pairs.join(compared.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
+                .join(compared.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
+                .where(overlap("left", "right") >= similarity).select("a", "b"))
+
+    pairs = written(first, "near-pairs")
+    roots = components(linked(pairs))
+    used, differ = min(128, bands * rows), (1 - similarity) / 2  # the chance that a bit differs at the threshold
+    most_apart = math.ceil(used * differ + 6 * math.sqrt(used * differ * (1 - differ)))
+    others = written(pairs_between_groups(members, roots, most_apart).join(pairs, ["a", "b"], "left_anti"), "near-pairs")
+    if not others.isEmpty():
+        roots = components(linked(others).unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b"))))
     groups = (bags.select("bag", "id").join(roots, "id", "left")
               .select("bag", F.coalesce("root", "id").alias("group_id")))
     return sketches.select("id", "bag").join(groups, "bag").select(

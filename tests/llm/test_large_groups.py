@@ -32,6 +32,36 @@ def test_copies_that_resemble_only_their_original_are_found(spark, copies):
     assert groups.count(0) >= 0.99 * len(groups)
 
 
+def test_links_among_many_documents_that_almost_match_are_found(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(400)]
+    texts = []
+    for _ in range(150):  # 0.816 to the other of the pair, which shares two edits, and about 0.75 to all others
+        places = rng.sample(range(3, 397, 6), 10)
+        both = list(words)
+        for at in places[:2]:
+            both[at] = "".join(rng.choices("xyz", k=8))
+        for own in (places[2:6], places[6:]):
+            edited = list(both)
+            for at in own:
+                edited[at] = "".join(rng.choices("xyz", k=8))
+            texts.append(" ".join(edited))
+
+    def bag(text: str) -> set:
+        found = text.split()
+        return set(zip(*(found[k:] for k in range(5))))
+
+    bags, roots = [bag(t) for t in texts], list(range(len(texts)))
+    for i, one in enumerate(bags):
+        for j in range(i):
+            if len(one & bags[j]) >= 0.8 * len(one | bags[j]):
+                old, new = max(roots[i], roots[j]), min(roots[i], roots[j])
+                roots = [new if r == old else r for r in roots]
+    assert len(set(roots)) > 50
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    assert {r["doc_id"]: r["group_id"] for r in near_copies(docs).collect()} == dict(enumerate(roots))
+
+
 def test_long_words_are_scored_whole():
     model = Languages(["x", "y"], {"a": (0.5, 0.1), "ab": (0.1, 0.2), "b": (0.2, 0.3), "▁": (0.2, 0.4)})
     for word in ("ab", "ab" * 45, "ba" * 300, "a" * 20_000):
