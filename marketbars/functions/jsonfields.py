@@ -11,12 +11,12 @@ from __future__ import annotations
 import json
 import sys
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from marketbars.schemas import WIRE_FIELDS
 
@@ -27,6 +27,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Options under which Spark reads the same JSON as the helper here: quotes are double.
 STRICT = {"allowSingleQuotes": "false"}
 
+PARSED_AT_ONCE = 1 << 20  # characters
+
 CANDLE_TEXT = T.StructType([T.StructField(f, T.StringType()) for f in WIRE_FIELDS])
 
 
@@ -65,20 +67,28 @@ def _fields(element) -> dict | None:
     return out
 
 
-@pandas_udf(T.ArrayType(CANDLE_TEXT))
-def _list_fields(body: pd.Series, key: pd.Series) -> pd.Series:
-    def one(b, k):
-        doc = _load(b)
-        if not isinstance(doc, dict):
-            return None
-        if not k:
-            return [_fields(doc)]
-        items = doc.get(k)
-        if not isinstance(items, list):
-            return None
-        return [_fields(e) for e in items]
-
-    return pd.Series([one(b, k) for b, k in zip(body, key)], dtype=object)
+def _items(body: str | None, key: str | None) -> list[dict] | None:
+    """The wire fields of each candle under `key`, or of the body itself without a key."""
+    doc = _load(body)
+    if not isinstance(doc, dict):
+        return None
+    items = doc.get(key) if key else [doc]
+    return [_fields(e) for e in items] if isinstance(items, list) else None
+
+
+@arrow_udf(T.ArrayType(CANDLE_TEXT))
+def _list_fields(body: pa.Array, key: pa.Array) -> pa.Array:
+    # Parsed candles take many times the room of their text, so only a few bodies are held as objects at a time.
+    kind = pa.list_(pa.struct([(f, pa.string()) for f in WIRE_FIELDS]))
+    done, some, size = [], [], 0
+    for b, k in zip(body, key):
+        text = b.as_py()
+        some.append(_items(text, k.as_py()))
+        size += len(text or "")
+        if size > PARSED_AT_ONCE:
+            done.append(pa.array(some, kind))
+            some, size = [], 0
+    return pa.concat_arrays([*done, pa.array(some, kind)])
 
 
 def is_object(text: Column) -> Column:

@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from marketbars.plans import requests as jobs
@@ -152,3 +154,22 @@ def test_list_elements_that_are_not_objects(spark, scratch):
     assert [e["index"] for e in summary["errors"]] == [0, 1]
     texts = jobs.explode_envelopes(spark, folder).orderBy("idx").collect()
     assert [r["close"] for r in texts] == [None, None, "10"]
+
+
+def test_many_posted_candles_are_read_in_little_memory():
+    from marketbars.functions import jsonfields
+
+    # Made-up candles: 400 bodies of 300 each.
+    candle = {"symbol": "QIRN/USDT", "close": 0.000280671, "volume": None}
+    body = json.dumps({"data": [candle] * 300})
+    bodies, keys = pa.array([body, "[]", None] + [body] * 399), pa.array(["data"] * 402)
+    tracemalloc.start()
+    try:
+        found = jsonfields._list_fields.func(bodies, keys)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 30e6
+    assert len(found) == 402 and found.null_count == 2
+    assert [len(found[i]) for i in (0, 3, 401)] == [300] * 3
+    assert found[401][299].as_py()["close"] == "0.000280671" and found[401][299].as_py()["volume"] is None
