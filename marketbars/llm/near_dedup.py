@@ -6,15 +6,15 @@ that those of a bucket stand together. A few bits of each signature tell
 which pairs of a bucket are likely: each document is first paired with the
 bucket's most central ones and along a tree of the closest pairs. The shingle
 bags themselves decide whether a pair is linked, and linked documents form a
-group. What a bucket still holds of different groups is then compared too, so
-large groups never meet in all their pairs, and yet no link between two
-groups is missed.
+group. Where a bucket still holds different groups, similar documents of two
+groups must share one of their rarest shingles, so all pairs that do are
+compared too. Large groups never meet in all their pairs, and yet no link
+between two groups is missed.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -119,7 +119,7 @@ def candidates(bags: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs `a`, `b` of ids from `bags` (`id`, `place`, `bits`, `keys`) that share a band, enough to connect each bucket.
 
     Also returns the `members` of the buckets in which other pairs remain:
-    `band`, `key`, `id` and its bits as `x` and `y`.
+    `band`, `key` and `id`.
 
     Buckets are spread over tasks by a sort, so a large one is split; the
     parts are connected through their most central ids. Each band sorts in
@@ -152,13 +152,13 @@ def candidates(bags: DataFrame) -> tuple[DataFrame, DataFrame]:
             names = np.repeat(np.array([name for name, _ in members], np.int64).reshape(-1, 2),
                               [len(some) for _, some in members], axis=0)
             members.clear()
-            no_bits, no_pair = pa.nulls(len(a) + len(hub), pa.int64()), pa.nulls(len(hub) + len(rows), pa.int64())
+            member = np.arange(len(a) + len(hub) + len(rows)) >= len(a) + len(hub)
             return pa.RecordBatch.from_arrays(
                 [pa.concat_arrays([pa.nulls(len(a), pa.int32()), pa.array(band, pa.int32()), pa.array(names[:, 0].astype(np.int32))]),
                  pa.concat_arrays([pa.nulls(len(a), pa.int64()), pa.array(key, pa.int64()), pa.array(names[:, 1])]),
-                 pa.array(np.concatenate([a, np.array(hub, np.int64), rows[:, 0]])), pa.concat_arrays([pa.array(b), no_pair]),
-                 *[pa.concat_arrays([no_bits, pa.array(rows[:, i])]) for i in (1, 2)]],
-                ["band", "key", "a", "b", "x", "y"])
+                 pa.array(np.concatenate([a, np.array(hub, np.int64), rows[:, 0]])),
+                 pa.concat_arrays([pa.array(b), pa.nulls(len(hub) + len(rows), pa.int64())]), pa.array(member)],
+                ["band", "key", "a", "b", "member"])
 
         open_, held, hubs, first, last = None, none, none, True, False
         for batch in batches:
@@ -190,32 +190,63 @@ def candidates(bags: DataFrame) -> tuple[DataFrame, DataFrame]:
     buckets = bags.select("id", "place", "bits", F.posexplode("keys").alias("band", "key"))
     order = ["band", "key", F.xxhash64("band", "place"), F.xxhash64("band", "id")]
     found = written(buckets.repartitionByRange(*order).sortWithinPartitions(*order)
-                    .select("band", "key", "id", "bits").mapInArrow(pair_up, "band int, key long, a long, b long, x long, y long"),
+                    .select("band", "key", "id", "bits").mapInArrow(pair_up, "band int, key long, a long, b long, member boolean"),
                     "near-candidates")
-    members = found.where("x IS NOT NULL").select("band", "key", F.col("a").alias("id"), "x", "y")
-    cut = found.where("b IS NULL AND x IS NULL").select("a", F.min("a").over(Window.partitionBy("band", "key")).alias("b"))
+    members = found.where("member").select("band", "key", F.col("a").alias("id"))
+    cut = found.where("b IS NULL AND NOT member").select("a", F.min("a").over(Window.partitionBy("band", "key")).alias("b"))
     pairs = (found.where("b IS NOT NULL").select("a", "b").unionByName(cut).where("a <> b")
              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     return pairs, members
 
 
-def pairs_between_groups(members: DataFrame, roots: DataFrame, most_apart: int) -> DataFrame:
-    """Pairs `a`, `b` of one bucket that lie in different groups and differ in at most `most_apart` bits.
-
-    `roots` has the group (`root`) of each grouped `id`. Only documents
-    outside a bucket's largest group look for partners, so that group never
-    meets itself.
-    """
-    bucket = ["band", "key"]
-    rows = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+def in_several_groups(rows: DataFrame, bucket: list[str]) -> DataFrame:
+    """The `rows` whose bucket holds several groups (`root`), with the `largest` group of the bucket."""
     mixed = (rows.groupBy(*bucket, "root").agg(F.count(F.lit(1)).alias("n"))
              .groupBy(*bucket).agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count(F.lit(1)).alias("groups"))
              .where("groups > 1").drop("groups"))
-    rows = rows.join(mixed, bucket)
+    return rows.join(mixed, bucket)
+
+
+def rare_shingles(docs: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
+    """For each document the `shingle`s that any similar one of another group must share one of.
+
+    `docs` has `id`, its group (`root`) and `words`. Shingles are ordered from
+    those that only one group has to the most frequent ones. `left` is the
+    part of the bag from a shingle on, repeats included, and `size` the whole:
+    if two bags first meet in a shingle, they share no more than the lesser
+    `left`. So a shingle counts only while enough is left for a similar bag.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                some = batch.slice(start, 500)
+                found, n = zip(*(np.unique(b, return_counts=True) for b in shingle_bags(some, shingle_words)))
+                owners = np.repeat(np.arange(len(some)), [len(f) for f in found])
+                sizes = np.array([c.sum() for c in n])
+                yield pa.RecordBatch.from_arrays(
+                    [some["id"].take(pa.array(owners)), some["root"].take(pa.array(owners)), pa.array(sizes[owners]),
+                     pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(n))],
+                    ["id", "root", "size", "shingle", "n"])
+
+    counted = docs.mapInArrow(count, "id long, root long, size long, shingle long, n long")
+    shared = (counted.groupBy("shingle").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count(F.lit(1)).alias("docs"))
+              .where("least < most").select("shingle", "docs"))
+    from_here = Window.partitionBy("id").orderBy(F.desc("docs"), F.desc("shingle"))
+    return (counted.join(shared, "shingle").withColumn("left", F.sum("n").over(from_here))
+            .where(F.col("left") >= similarity * F.col("size") - 1e-6).select("id", "root", "size", "shingle", "left"))
+
+
+def pairs_between_groups(shingles: DataFrame, similarity: float) -> DataFrame:
+    """Pairs `a`, `b` of different groups that may be similar enough, by their `rare_shingles`.
+
+    No similar pair is left out. Only documents outside the largest group
+    that has a shingle look for partners, so that group never meets itself.
+    """
+    rows = in_several_groups(shingles, ["shingle"])
     left, right = rows.where("root <> largest").alias("l"), rows.alias("r")
-    apart = F.expr("bit_count(l.x ^ r.x) + bit_count(l.y ^ r.y)")
-    met = F.expr("l.band = r.band AND l.key = r.key AND l.root <> r.root AND (r.root = r.largest OR l.id > r.id)")
-    return left.join(right, met & (apart <= most_apart)).select(
+    needed = (F.col("l.size") + F.col("r.size")) * (similarity / (1 + similarity)) - 1e-6
+    met = F.expr("l.shingle = r.shingle AND l.root <> r.root AND (r.root = r.largest OR l.id > r.id)")
+    return left.join(right, met & (F.least("l.left", "r.left") >= needed)).select(
         F.greatest("l.id", "r.id").alias("a"), F.least("l.id", "r.id").alias("b")).distinct()
 
 
@@ -232,10 +263,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """One row per row of `docs`: `doc_id`, `group_id` (the smallest id of its group) and `kept`.
 
     With the default bands, a pair at the threshold shares one with a
-    probability above 0.9999. All pairs that share one are compared, unless
-    other links join them already or their signatures differ by six standard
-    deviations more than at the threshold. Texts with fewer words than a shingle count
-    as one shingle. Texts without words, null ones too, are copies of each
+    probability above 0.9999. Every similar pair that shares one is found,
+    unless other links join it already. Texts with fewer words than a shingle
+    count as one shingle. Texts without words, null ones too, are copies of each
     other. Ids should be unique: rows that repeat an id share its group,
     and rows with a null id join a group but start none. Whole texts
     count; other columns are ignored.
@@ -272,9 +302,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     pairs = written(first, "near-pairs")
     roots = components(linked(pairs))
-    used, differ = min(128, bands * rows), (1 - similarity) / 2  # the chance that a bit differs at the threshold
-    most_apart = math.ceil(used * differ + 6 * math.sqrt(used * differ * (1 - differ)))
-    others = written(pairs_between_groups(members, roots, most_apart).join(pairs, ["a", "b"], "left_anti"), "near-pairs")
+    mixed = in_several_groups(members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")), ["band", "key"])
+    unsure = texts.join(mixed.select("id", "root").distinct().hint("merge"), "id").select(
+        "id", "root", word_hashes(F.col("text"), shingle_words).alias("words"))
+    rare = written(rare_shingles(unsure, similarity, shingle_words), "near-shingles")
+    others = written(pairs_between_groups(rare, similarity).join(pairs, ["a", "b"], "left_anti"), "near-pairs")
     if not others.isEmpty():
         roots = components(linked(others).unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b"))))
     groups = (bags.select("bag", "id").join(roots, "id", "left")

@@ -10,9 +10,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketbars.llm.language import Languages, fit, identify, piece_file
-from marketbars.llm.near_dedup import near_copies
+from marketbars.llm.near_dedup import near_copies, pairs_between_groups, rare_shingles, word_hashes
 
 
 @pytest.mark.parametrize("copies", [50, 200, 1500])
@@ -62,6 +63,25 @@ def test_links_among_many_documents_that_almost_match_are_found(spark):
     assert {r["doc_id"]: r["group_id"] for r in near_copies(docs).collect()} == dict(enumerate(roots))
 
 
+def test_documents_that_only_resemble_a_large_group_are_not_compared_with_all_of_it(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(200)]
+
+    def edited(changes: int) -> str:
+        found = list(words)
+        for at in rng.sample(range(3, 197, 6), changes):
+            found[at] = f"{found[at]}-{rng.randrange(12)}"  # others have the same edits, but not all of them
+        return " ".join(found)
+
+    rows = [(i, 0, edited(2)) for i in range(200)] + [(i, i, edited(8)) for i in range(200, 300)]
+    rows += [(300, 300, rows[250][2] + " end"), (301, 301, rows[7][2] + " end")]  # similar to one of another group
+    docs = spark.createDataFrame(rows, "id long, root long, text string").select(
+        "id", "root", word_hashes(F.col("text"), 5).alias("words"))
+    pairs = {(r["a"], r["b"]) for r in pairs_between_groups(rare_shingles(docs, 0.8, 5), 0.8).collect()}
+    assert {(300, 250), (301, 7)} <= pairs
+    assert len(pairs) < 2000  # of 20,000 with the large group alone
+
+
 def test_long_words_are_scored_whole():
     model = Languages(["x", "y"], {"a": (0.5, 0.1), "ab": (0.1, 0.2), "b": (0.2, 0.3), "▁": (0.2, 0.4)})
     for word in ("ab", "ab" * 45, "ba" * 300, "a" * 20_000):
