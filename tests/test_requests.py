@@ -14,6 +14,7 @@ import pytest
 
 from marketbars.plans import requests as jobs
 from marketbars.schemas import RANGE_ERROR
+from marketbars.sources.requests import list_elements
 from tables import write_tables
 
 T0 = dt.datetime(2025, 6, 1, 12, 0)
@@ -173,3 +174,13 @@ def test_many_posted_candles_are_read_in_little_memory():
     assert len(found) == 402 and found.null_count == 2
     assert [len(found[i]) for i in (0, 3, 401)] == [300] * 3
     assert found[401][299].as_py()["close"] == "0.000280671" and found[401][299].as_py()["volume"] is None
+
+
+def test_only_the_end_of_a_list_is_read_where_only_that_is_wanted(spark):
+    # A posted body made up for the test.
+    body = '{"data": [' + ", ".join(f'{{"symbol": "S{i}", "open": {i}.50}}' for i in range(5)) + "]}"
+    posted = spark.createDataFrame([("r", "/ohlcv/batch", body), ("none", "/ohlcv/batch", "{}")],
+                                   "request_id string, route string, body string")
+    found = list_elements(posted, as_written=True, last=2).where("request_id = 'r'").orderBy("idx").collect()
+    assert [(r["n"], r["idx"], r["symbol"], r["open"]) for r in found] == [
+        (5, 0, None, None), (5, 1, None, None), (5, 2, None, None), (5, 3, "S3", "3.50"), (5, 4, "S4", "4.50")]
