@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from marketbars.schemas import FEATURES
 
 SCALED = [f"{f}_z" for f in FEATURES]
-ROWS_PER_PARTITION = 500_000
+ROWS_PER_PARTITION = 100_000
 
 
 @dataclass(frozen=True)
@@ -74,6 +74,10 @@ def scaled_array(stats: dict[str, tuple[float, float]]):
                      for f in FEATURES])
 
 
+def training_partitions(rows: int) -> int:
+    return max(1, math.ceil(rows / ROWS_PER_PARTITION))
+
+
 def fit_price_model(train: DataFrame, params: BoostingParams = BoostingParams(),
                     label: str = "label") -> PipelineModel:
     """Fit scaling on `train` alone, then the boosted trees on the scaled rows.
@@ -94,8 +98,7 @@ def fit_price_model(train: DataFrame, params: BoostingParams = BoostingParams(),
         VectorAssembler(inputCols=SCALED, outputCol="features"),
         booster,
     ])
-    parts = max(1, math.ceil(count / ROWS_PER_PARTITION))
-    rows = train.select(*FEATURES, label).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = train.select(*FEATURES, label).repartition(training_partitions(count)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return pipeline.fit(rows)
     finally:

@@ -183,3 +183,8 @@ def test_model_signal_counts_add_up(trained, spark, small_dir):
     assert sum(counts.values()) == len(rows)
     for (symbol, signal), n in direct.items():
         assert counts[(symbol, None if signal == "<null>" else signal)] == n
+
+
+def test_large_training_sets_are_spread_over_many_tasks():
+    assert mdl.training_partitions(0) == mdl.training_partitions(12_000) == 1
+    assert mdl.training_partitions(1_400_000) >= 12
