@@ -10,7 +10,7 @@ import random
 import re
 import tracemalloc
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -283,7 +283,7 @@ def test_license_notices_are_told_apart(spark):
 def test_language_model_learns_contexts_and_counts_words(spark):
     rng = random.Random(10)
     texts = [None, "", "New words only", *[" ".join(rng.choice(["a B", "c d e", "f g"]) for _ in range(40)) for _ in range(120)]]
-    found = by_id(score_texts(table(spark, texts), F.col("doc_id") % 4 == 2, min_share=1e-3, block_docs=17))
+    found = by_id(score_texts(table(spark, texts), F.col("doc_id") % 4 == 2, block_docs=17))
     counts = Counter(w for i, t in enumerate(texts) if i % 4 != 2 for w in [*(t or "").lower().split(), None])
     total = counts.total()
     for i, text in enumerate(texts):
@@ -294,3 +294,58 @@ def test_language_model_learns_contexts_and_counts_words(spark):
         assert found[i].held_out == (i % 4 == 2)
     assert all(found[i].score > found[i].base_score + 10 for i in range(6, 120))
     assert score_texts(table(spark, []), F.lit(False)).count() == 0
+
+
+def tree_scores(texts, learned, depth):
+    """The log10 probability of each text, with all grams counted in plain dictionaries."""
+    rows = [[*(t or "").lower().split(), None] for t in texts]
+    n = Counter(tuple(row[i:i + k]) for row, use in zip(rows, learned) if use
+                for k in range(1, depth + 2) for i in range(len(row) - k + 1))
+    words = {g: c for g, c in n.items() if len(g) == 1}
+    total = sum(words.values())
+    chance = defaultdict(lambda: 1 / (total + len(words) + 1), {g: (c + 1) / (total + len(words) + 1) for g, c in words.items()})
+    after, rest = {}, {}
+    for k in range(2, depth + 2):
+        followers = defaultdict(list)
+        for gram, count in n.items():
+            if len(gram) == k and count > 1:
+                followers[gram[:-1]].append(gram)
+        for context, named in followers.items():
+            own = {g: (n[g] - 0.5) / n[context] for g in named}
+            others = [max(1 - sum(x), 1e-9) for x in (own.values(), [chance[g[1:]] for g in named])]
+            gain = sum(n[g] * np.log(own[g] / chance[g[1:]]) for g in named)
+            gain += max(n[context] - sum(n[g] for g in named), 0) * np.log(others[0] / others[1])
+            kept = gain > 0.5 * np.log(total) * len(named)
+            chance.update({g: own[g] if kept else chance[g[1:]] for g in named})
+            if kept:
+                after.update({g: np.log10(own[g]) for g in named})
+                rest[context] = np.log10(others[0] / others[1])
+
+    def token(row, i):
+        found = np.log10(chance[(row[i],)])
+        for k in range(1, min(i, depth) + 1):
+            if tuple(row[i - k:i]) in rest:
+                found = after.get(tuple(row[i - k:i + 1]), found + rest[tuple(row[i - k:i])])
+        return found
+
+    return [sum(token(row, i) for i in range(len(row))) for row in rows], rest
+
+
+def test_language_model_equals_plain_counts_of_all_contexts(spark):
+    rng = random.Random(12)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(60)]
+    phrases = [" ".join(rng.choices(words, k=rng.randint(1, 5))) for _ in range(40)]
+    texts = [None, "", "new words", *[" ".join(rng.choices(phrases + words, k=30)) for _ in range(150)]]
+    for depth in (1, 2, 3):
+        want, kept = tree_scores(texts, [i % 4 != 2 for i in range(len(texts))], depth)
+        assert {len(context) for context in kept} == set(range(1, depth + 1))
+        found = by_id(score_texts(table(spark, texts), F.col("doc_id") % 4 == 2, depth=depth, block_docs=17))
+        assert [found[i].score for i in range(len(texts))] == pytest.approx(want)
+
+
+def test_language_model_learns_contexts_that_are_rare_in_a_large_corpus(spark):
+    filler = " ".join(f"w{i % 500}" for i in range(100_000))
+    texts = [filler] * 8 + ["pale herons waded"] * 5 + ["pale herons waded", "waded pale herons"]
+    found = by_id(score_texts(table(spark, texts), F.col("doc_id") >= 13))
+    assert found[13].score > found[13].base_score + 8  # each phrase has 5 of 800,000 tokens
+    assert found[13].score > found[14].score + 4
