@@ -259,16 +259,16 @@ def bag_overlap(left: bytes, right: bytes) -> float:
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8,
-                shingle_words: int = 5, bands: int = 24, rows: int = 5) -> DataFrame:
+                shingle_words: int = 5, bands: int = 40, rows: int = 3) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `group_id` (the smallest id of its group) and `kept`.
 
-    With the default bands, a pair at the threshold shares one with a
-    probability above 0.9999. Every similar pair that shares one is found,
-    unless other links join it already. Texts with fewer words than a shingle
-    count as one shingle. Texts without words, null ones too, are copies of each
-    other. Ids should be unique: rows that repeat an id share its group,
-    and rows with a null id join a group but start none. Whole texts
-    count; other columns are ignored.
+    With the default bands, the chance that a pair at the threshold shares
+    none is below 1 in a million million. Every similar pair that shares one
+    is found, unless other links join it already. Texts with fewer words than
+    a shingle count as one shingle. Texts without words, null ones too, are
+    copies of each other. Ids should be unique: rows that repeat an id share
+    its group, and rows with a null id join a group but start none. Whole
+    texts count; other columns are ignored.
     """
     def bag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

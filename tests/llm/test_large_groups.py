@@ -63,6 +63,13 @@ def test_links_among_many_documents_that_almost_match_are_found(spark):
     assert {r["doc_id"]: r["group_id"] for r in near_copies(docs).collect()} == dict(enumerate(roots))
 
 
+def test_copies_at_the_threshold_are_found_however_few_signature_parts_they_share(spark):
+    starts = [36335, 61883, 69121, 72796, 79195, 80478, 83769]  # in each pair, 5 parts in a row never agree
+    texts = [" ".join(map(str, range(start, start + size))) for start in starts for size in (12, 14)]  # 8 of 10 shingles
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["group_id"] for r in near_copies(docs).collect()} == {i: i // 2 * 2 for i in range(14)}
+
+
 def test_documents_that_only_resemble_a_large_group_are_not_compared_with_all_of_it(spark):
     rng = random.Random(8)
     words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(200)]
