@@ -18,7 +18,6 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -53,6 +52,13 @@ def shingle_bags(batch: pa.RecordBatch, shingle_words: int) -> Iterator[np.ndarr
         yield np.sort(found)
 
 
+def numbered(bag: np.ndarray) -> np.ndarray:
+    """A sorted bag as a set: its second, third and later copies of a shingle get hashes of their own."""
+    rows = np.arange(len(bag))
+    first = np.maximum.accumulate(np.where(np.append(True, bag[1:] != bag[:-1])[:len(bag)], rows, 0))
+    return np.where(rows > first, mix(bag + mix((rows - first).astype(np.uint64))), bag).view(np.int64)
+
+
 def sketch(docs: DataFrame, shingle_words: int, bands: int, rows: int) -> DataFrame:
     """`id`, `bag` (a digest of the shingle bag), `place` (a sort key that similar bags share), `bits` and `keys` by band.
 
@@ -250,12 +256,10 @@ def pairs_between_groups(shingles: DataFrame, similarity: float) -> DataFrame:
         F.greatest("l.id", "r.id").alias("a"), F.least("l.id", "r.id").alias("b")).distinct()
 
 
-def bag_overlap(left: bytes, right: bytes) -> float:
-    """Weighted Jaccard similarity of two bags of sorted 64-bit hashes."""
-    (x, n), (y, m) = (np.unique(np.frombuffer(v, np.uint64), return_counts=True) for v in (left, right))
-    _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-    shared = np.minimum(n[i], m[j]).sum()
-    return float(shared / (n.sum() + m.sum() - shared))
+def overlap(left: Column, right: Column) -> Column:
+    """Weighted Jaccard similarity of two bags, given as arrays of their `numbered` shingles."""
+    shared = F.size(F.array_intersect(left, right))
+    return F.try_divide(shared, F.size(left) + F.size(right) - shared)  # null if both are empty
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8,
@@ -274,13 +278,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         for batch in batches:
             for start in range(0, len(batch), 500):
                 some = batch.slice(start, 500)
-                yield pa.RecordBatch.from_arrays(
-                    [some["id"], pa.array([b.tobytes() for b in shingle_bags(some, shingle_words)], pa.binary())],
-                    ["id", "shingles"])
-
-    @F.pandas_udf("double")
-    def overlap(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([bag_overlap(a, b) for a, b in zip(left, right)], dtype="float64")
+                found = [numbered(b) for b in shingle_bags(some, shingle_words)]
+                yield pa.RecordBatch.from_arrays([some["id"], pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     hashed = texts.select("id", word_hashes(F.col("text"), shingle_words).alias("words"))
@@ -295,7 +294,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         # Sorted and merged at every size: there are as many ids here as documents with a likely copy.
         compared = (texts.join(wanted.hint("merge"), "id", "left_semi")
                     .select("id", word_hashes(F.col("text"), shingle_words).alias("words"))
-                    .mapInArrow(bag, "id long, shingles binary"))
+                    .mapInArrow(bag, "id long, shingles array<long>"))
         return (pairs.join(compared.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
                 .join(compared.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
                 .where(overlap("left", "right") >= similarity).select("a", "b"))

@@ -70,6 +70,11 @@ def test_copies_at_the_threshold_are_found_however_few_signature_parts_they_shar
     assert {r["doc_id"]: r["group_id"] for r in near_copies(docs).collect()} == {i: i // 2 * 2 for i in range(14)}
 
 
+def test_repeated_shingles_count_as_often_as_both_texts_have_them(spark):
+    docs = spark.createDataFrame([(0, "a " * 104), (1, "a " * 84), (2, "a " * 67)], "doc_id long, text string")
+    assert {r["doc_id"]: r["group_id"] for r in near_copies(docs).collect()} == {0: 0, 1: 0, 2: 2}  # 80 and 63 of 100 and 80
+
+
 def test_documents_that_only_resemble_a_large_group_are_not_compared_with_all_of_it(spark):
     rng = random.Random(8)
     words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(200)]
